@@ -14,6 +14,11 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # A snapshot log has one folder per load. Up to ~1k folders are listed on the
+    # driver (cheaper than one listing task per folder); beyond that the listing
+    # is a distributed job of at most 256 tasks.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "256",
 }
 
 

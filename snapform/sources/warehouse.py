@@ -52,9 +52,14 @@ class Warehouse:
         return bool(p.getFileSystem(conf).exists(p))
 
     def write_log(self, df: DataFrame, layer: str, name: str, partition_cols: Sequence[str]) -> None:
-        """Write rows, replacing only the partitions present in `df`."""
+        """Write rows, replacing only the partitions present in `df`.
+
+        The rebalance hint lets AQE cluster rows by partition value before the
+        write, so a load lands in few files rather than one per task, and splits a
+        hot load across several tasks instead of sending it to one.
+        """
         (
-            df.write.mode("overwrite")
+            df.hint("rebalance", *partition_cols).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_cols)
             .parquet(self.path(layer, name))
@@ -81,7 +86,9 @@ class Warehouse:
     # ledger
     def record_loads(self, loads: DataFrame, schema_name: str) -> None:
         """Append one ledger row per (scope, load_id) of `loads`; call after the data
-        is written. A ledgered load that is written again keeps one row."""
+        is written. The ledger is append-only and holds one row per load and
+        scope, so a batch is a single small file (its size is the number of loads
+        in the batch, not their rows); a load recorded twice is read once."""
         rows = loads.select("load_id", *SCOPE).distinct().select(
             "load_id",
             F.lit(schema_name).alias("schema_name"),
@@ -89,10 +96,11 @@ class Warehouse:
             F.current_timestamp().alias("inserted_at"),
             *SCOPE,
         )
-        self.write_log(rows, "raw", "_loads", ["schema_name", "load_id"])
+        rows.coalesce(1).write.mode("append").partitionBy("schema_name").parquet(self.path("raw", "_loads"))
 
     def ledger(self) -> DataFrame:
-        return self.read_or_empty("raw", "_loads", LEDGER_SCHEMA)
+        """Completed loads, one row per load, schema name and scope."""
+        return self.read_or_empty("raw", "_loads", LEDGER_SCHEMA).dropDuplicates(["schema_name", "load_id", *SCOPE])
 
     def ledgered(self, df: DataFrame, schema_name: str) -> DataFrame:
         """Rows of loads the ledger lists as completed."""
