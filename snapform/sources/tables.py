@@ -30,6 +30,14 @@ def table_path(root: str, name: str) -> str:
     return f"{root}/{name}"
 
 
+def stream_path(root: str, name: str) -> str:
+    """Path a file stream watches for a raw table: its folder, where new files
+    land, or for a single-file table a glob matching that file (a stream source
+    must name a folder or a pattern)."""
+    path = table_path(root, name)
+    return f"{path}*" if path.endswith(".parquet") else path
+
+
 class RawTables:
     """Lazy access to the raw tables of one warehouse folder."""
 
