@@ -10,6 +10,7 @@ from snapform import SCOPE
 from snapform.operators.snapshots import latest_period_rows
 from snapform.plans import serving
 from snapform.plans.models import Models
+from snapform.plans.points_model import next_gameweek_points
 from snapform.plans.players import (
     filled_metric_base,
     with_rolling_means,
@@ -111,3 +112,11 @@ def player_season_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
 def next_gameweek_number(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Greatest gameweek holding player metrics, plus one, per scope."""
     return serving.next_gameweek_number(Models(spark, raw_dir).staged_gameweeks)
+
+
+def next_gameweek_points_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Predicted points of each player's next gameweek for the two latest
+    gameweeks of every scope, from a per-scope model fitted on earlier weeks."""
+    base = filled_metric_base(Models(spark, raw_dir).staged_gameweeks)
+    metrics = with_value_rates(with_rolling_means(with_weekly_deltas(base)))
+    return next_gameweek_points(metrics)
