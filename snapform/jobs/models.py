@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from snapform.plans import outlook
 from snapform.plans import teams as team_plans
 from snapform.plans.models import Models
 from snapform.sources.sinks import materialize_table, warehouse_root
+from snapform.sources.tables import RawTables
 
 
 def build_gameweek_calendar(spark: SparkSession, raw_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -110,3 +112,9 @@ def player_gameweek_metrics(spark: SparkSession, raw_dir: str) -> DataFrame:
 def player_gameweek_wide(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The wide serving table: player metrics, own team form and opponent form."""
     return Models(spark, raw_dir).wide
+
+
+def fixture_difficulty_outlook(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Attack and defence biases per current player from upcoming opponents."""
+    raw = RawTables(spark, raw_dir)
+    return outlook.fixture_difficulty_outlook(raw.player_snapshots, raw.team_snapshots, raw.fixture_feed)
