@@ -54,11 +54,12 @@ def player_leaderboard(
 ) -> DataFrame:
     """Latest-gameweek players filtered by position, player and team choices and
     twelve metric ranges, sorted by position then points per cost per gameweek."""
-    return serving.leaderboard(Models(spark, raw_dir).wide, selections, ranges)
+    m = Models(spark, raw_dir)
+    return serving.leaderboard(m.wide, selections, ranges, periods=m.player_gameweeks)
 
 
 def _latest(m: Models) -> DataFrame:
-    return serving.latest_value_rows(m.staged_gameweeks, m.teams, m.positions)
+    return serving.latest_value_rows(m.staged_gameweeks, m.teams, m.positions, periods=m.player_gameweeks)
 
 
 def player_value_leaderboard(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -88,20 +89,22 @@ def approx_metric_percentiles(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def price_movers(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Latest-gameweek players whose price moved since their previous row."""
-    return serving.price_movers(Models(spark, raw_dir).player_metrics)
+    m = Models(spark, raw_dir)
+    return serving.price_movers(m.player_metrics, periods=m.player_gameweeks)
 
 
 def leaderboard_slider_bounds(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Minimum and maximum of the twelve filter metrics over the latest gameweek."""
     m = Models(spark, raw_dir)
-    return serving.leaderboard_slider_bounds(latest_period_rows(m.player_metrics), m.team_form)
+    return serving.leaderboard_slider_bounds(latest_period_rows(m.player_metrics, periods=m.player_gameweeks),
+                                             m.team_form)
 
 
 def availability_watch(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Latest-gameweek players doubtful or unavailable for the next gameweek."""
     m = Models(spark, raw_dir)
     staged = staged_player_gameweeks(m.raw.player_snapshots, m.calendar, carry=("status", "news"))
-    return serving.availability_watch(staged, m.teams)
+    return serving.availability_watch(staged, m.teams, periods=m.player_gameweeks)
 
 
 def player_season_summary(spark: SparkSession, raw_dir: str) -> DataFrame:

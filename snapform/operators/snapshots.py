@@ -48,10 +48,14 @@ def newest_load_rows(df: DataFrame, load: str = "load_id", scope: Sequence[str]
     return df.join(newest, [*scope, load], "left_semi")
 
 
-def latest_period_rows(df: DataFrame, period: str = "gameweek", scope: Sequence[str] = SCOPE) -> DataFrame:
+def latest_period_rows(
+    df: DataFrame, period: str = "gameweek", scope: Sequence[str] = SCOPE, periods: DataFrame | None = None
+) -> DataFrame:
     """Rows of each scope's greatest period. A grouped max joined back, so a large
-    scope never lands in a single task."""
-    top = df.groupBy(*scope).agg(F.max(period).alias(period))
+    scope never lands in a single task. `periods`, when given, is a narrower
+    table with the same (scope, period) pairs as `df`, so the maximum is found
+    without computing `df` twice."""
+    top = (df if periods is None else periods).groupBy(*scope).agg(F.max(period).alias(period))
     return df.join(top, [*scope, period], "left_semi")
 
 

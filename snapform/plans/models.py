@@ -35,6 +35,10 @@ class Models:
     def staged_gameweeks(self) -> DataFrame:
         return staging.staged_player_gameweeks(self.raw.player_snapshots, self.calendar)
 
+    @cached_property
+    def player_gameweeks(self) -> DataFrame:
+        return staging.gameweeks_with_players(self.raw.player_snapshots, self.calendar)
+
     @cached_property
     def teams(self) -> DataFrame:
         return staging.stage_teams(self.raw.team_snapshots)

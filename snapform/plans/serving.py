@@ -63,6 +63,7 @@ def leaderboard(
     wide: DataFrame,
     selections: Mapping[str, Sequence | None] | None = None,
     ranges: Mapping[str, tuple[float, float] | None] | None = None,
+    periods: DataFrame | None = None,
 ) -> DataFrame:
     """Latest-gameweek players filtered by facets and metric ranges, ordered by
     position id then points per cost per gameweek (player id breaks ties).
@@ -72,7 +73,7 @@ def leaderboard(
     """
     selections = {f: (selections or {}).get(f) for f in FACETS}
     ranges = {m: (ranges or {}).get(m) for m in RANGE_METRICS}
-    latest = latest_period_rows(wide).withColumn(
+    latest = latest_period_rows(wide, periods=periods).withColumn(
         "player_team", entity_label(F.col("player"), F.col("team"))
     )
     kept = latest.where(
@@ -93,11 +94,12 @@ def leaderboard(
     return ordered.select(*SCOPE, *LEADERBOARD_COLUMNS)
 
 
-def latest_value_rows(staged_gameweeks: DataFrame, teams: DataFrame, positions: DataFrame) -> DataFrame:
+def latest_value_rows(staged_gameweeks: DataFrame, teams: DataFrame, positions: DataFrame,
+                      periods: DataFrame | None = None) -> DataFrame:
     """Metric rows of each scope's greatest gameweek for views that need no
     history (no deltas or rolling means): the gameweek filter runs before any
     window, so only one gameweek of players is typed, rated and decoded."""
-    latest = latest_period_rows(staged_gameweeks)
+    latest = latest_period_rows(staged_gameweeks, periods=periods)
     return decode_dimensions(with_value_rates(filled_metric_base(latest)), teams, positions)
 
 
@@ -127,19 +129,19 @@ def top_value_by_position(latest: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def price_movers(metrics: DataFrame) -> DataFrame:
+def price_movers(metrics: DataFrame, periods: DataFrame | None = None) -> DataFrame:
     """Latest-gameweek players whose price changed since their previous row."""
-    latest = latest_period_rows(metrics).where(F.col("cost_change").isNotNull() & (F.col("cost_change") != 0))
+    latest = latest_period_rows(metrics, periods=periods).where(F.col("cost_change").isNotNull() & (F.col("cost_change") != 0))
     return latest.select(
         *SCOPE, "player_id", "player", "cost", "cost_change",
         F.when(F.col("cost_change") > 0, F.lit("rise")).otherwise(F.lit("fall")).alias("direction"),
     )
 
 
-def availability_watch(staged_with_news: DataFrame, teams: DataFrame) -> DataFrame:
+def availability_watch(staged_with_news: DataFrame, teams: DataFrame, periods: DataFrame | None = None) -> DataFrame:
     """Latest-gameweek players whose chance of playing next round is known and
     below 100, with status and news text carried from their snapshot row."""
-    latest = latest_period_rows(staged_with_news).where(
+    latest = latest_period_rows(staged_with_news, periods=periods).where(
         F.col("availability_next").isNotNull() & (F.col("availability_next") < 100)
     )
     t = teams.select(*SCOPE, "team_id", F.col("team_abbreviation").alias("team"))

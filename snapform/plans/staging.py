@@ -66,12 +66,26 @@ def available_players(player_snapshots: DataFrame) -> DataFrame:
     return player_snapshots.where(F.col("status").isNotNull() & (F.col("status") != F.lit(GONE_STATUS)))
 
 
+def _distinct_consumed(rows: DataFrame, keep) -> DataFrame:
+    """Distinct rows over the consumed columns. Rows of one player and load are
+    copies of each other, so this equals one row per (scope, load, player); as a
+    plain distinct it is a hash aggregate on the row, with no sort."""
+    return rows.select(*dict.fromkeys([*keep, *[f[0] for f in PLAYER_FIELDS]])).distinct()
+
+
+def gameweeks_with_players(player_snapshots: DataFrame, calendar: DataFrame) -> DataFrame:
+    """(scope, gameweek) pairs that hold staged player rows: gameweeks whose chosen
+    load has an available player. Reads four columns of the snapshot log."""
+    loads = available_players(player_snapshots).select(*SCOPE, "load_id").distinct()
+    return loads.join(calendar, [*SCOPE, "load_id"]).select(*SCOPE, "gameweek").distinct()
+
+
 def staged_player_rows(player_snapshots: DataFrame, calendar: DataFrame) -> DataFrame:
     """Typed rows of chosen loads without gone players; one row per distinct
     source row, whether its load was chosen for one gameweek or two."""
     chosen = calendar.select(*SCOPE, "load_id").distinct()
     kept = available_players(player_snapshots).join(chosen, [*SCOPE, "load_id"], "left_semi")
-    deduped = kept.dropDuplicates([*SCOPE, "load_id", "id"])
+    deduped = _distinct_consumed(kept, (*SCOPE, "load_id"))
     return deduped.select(*cast_rename(deduped, keep=(*SCOPE, "load_id")))
 
 
@@ -81,7 +95,7 @@ def staged_player_gameweeks(player_snapshots: DataFrame, calendar: DataFrame, ca
     window share one exchange. `carry` keeps extra source columns as they are."""
     tagged = keep_chosen_loads(available_players(player_snapshots), calendar)
     clustered = tagged.repartition(*SCOPE, "id")
-    deduped = clustered.dropDuplicates([*SCOPE, "load_id", "id", "gameweek"])
+    deduped = _distinct_consumed(clustered, (*SCOPE, "load_id", "gameweek", *carry))
     return deduped.select(*cast_rename(deduped, keep=(*SCOPE, "load_id", "gameweek", *carry)))
 
 
