@@ -3,7 +3,7 @@
 import pytest
 
 from snapform.jobs import audits
-from snapform.jobs import reference_sql as sql
+from snapform.jobs import duckdb_sql as sql
 from tests.compare import check, duck, rows_of_duck
 
 CASES = [
@@ -19,7 +19,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,statement", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_audit_matches_reference_sql(spark, job, statement, scale, sf001, odd):
+def test_audit_matches_duckdb_sql(spark, job, statement, scale, sf001, odd):
     raw_dir = sf001 if scale == "sf0.01" else odd
     check(job(spark, raw_dir), duck(raw_dir), statement)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from snapform import SCOPE
 from snapform.jobs import models, warehouse
-from snapform.jobs import reference_sql as sql
+from snapform.jobs import duckdb_sql as sql
 from snapform.plans import warehouse as plans
 from snapform.sources.tables import RawTables
 from snapform.sources.warehouse import Warehouse
