@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snapform import SCOPE
+from snapform.session import shared_dir
 
 # Model inputs, each a finite double (NULL, NaN and infinities become 0).
 FEATURES = ("form", "xpoints_next", "points", "points_last_3", "minutes_last_3", "points_gw", "cost")
@@ -119,7 +120,9 @@ def fit(train: DataFrame, passes: int = PASSES) -> DataFrame:
 
 def next_gameweek_points(metrics: DataFrame) -> DataFrame:
     """Predicted next-gameweek points for every metric row of gameweeks h and top."""
-    ex = examples(metrics).persist()
+    shared_dir(metrics.sparkSession)
+    # The examples feed sixteen fitting passes: cut their lineage once.
+    ex = examples(metrics).checkpoint()
     labelled = ex.where(F.col("label").isNotNull())
     last_train = labelled.where(F.col("gameweek") < F.col("h")).groupBy(*SCOPE).agg(
         F.max("gameweek").alias("v")

@@ -12,12 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapform import SCOPE
 from snapform.functions.numeric import load_order
+from snapform.session import shared_dir
 
 # The data key each endpoint's document must carry.
 ENDPOINT_DATA_KEYS = {"bootstrap": "elements", "matches": "matches", "standings": "standings"}
@@ -325,8 +325,11 @@ def normalize_items(items: DataFrame, max_depth: int = 4) -> DataFrame:
     Nesting deeper than `max_depth` is kept as JSON text in its column.
     """
     spark = items.sparkSession
-    # Every depth level reads the parsed items; keep them so documents are parsed once.
-    items = items.persist(StorageLevel.MEMORY_AND_DISK)
+    # Every depth level reads the parsed items: write them once to the shared
+    # checkpoint folder, so documents are parsed once and a lost executor does
+    # not send the levels back to the documents.
+    shared_dir(spark)
+    items = items.checkpoint()
     row_id = F.sha2(F.concat_ws("/", F.col("load_id"), F.col("table_name"), F.col("item_index").cast("string")), 256)
     frontier = items.select(
         "load_id", "table_name", row_id.alias("row_id"), F.lit(None).cast("string").alias("parent_row_id"),
