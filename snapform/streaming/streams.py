@@ -136,11 +136,17 @@ def maintain_team_form(match_stream: DataFrame, wh: Warehouse) -> DataFrame:
     touched, over the current matches of those scopes only, and replaces those
     scopes' partitions of the form table. Untouched scopes keep their rows.
     """
-    match_schema = T.StructType([*match_stream.schema.fields, T.StructField("batch_id", T.LongType())])
+    match_schema = T.StructType(
+        [f for f in match_stream.schema.fields if f.name not in SCOPE]
+        + [match_stream.schema[c] for c in SCOPE]
+        + [T.StructField("batch_id", T.LongType())]
+    )
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        # Partitioned by scope first, so reading the touched scopes prunes the
+        # versions of all other scopes instead of scanning the whole history.
         wh.write_log(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")),
-                     "stream", "match_versions", ["batch_id"])
+                     "stream", "match_versions", [*SCOPE, "batch_id"])
         touched = batch.select(*SCOPE).distinct()
         stored = wh.read("stream", "match_versions", match_schema).join(touched, list(SCOPE), "left_semi")
         newest = F.max_by(F.struct(*[c for c in stored.columns if c != "fixture_id"]),
