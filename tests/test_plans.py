@@ -2,6 +2,9 @@
 filters pushed into Parquet, aggregations are partial before their shuffle,
 and no plan pairs rows by a cross product or runs Python row by row."""
 
+import contextlib
+import io
+
 import pytest
 
 from snapform.jobs import audits, models, players
@@ -10,7 +13,10 @@ from snapform.sources.tables import RawTables
 
 
 def plan_of(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def scans(plan: str) -> list[str]:
