@@ -92,3 +92,15 @@ def test_backfill_resumes_after_stop(spark, sf0001, scratch):
     want = models.build_gameweek_calendar(spark, sf0001)
     cols = want.columns
     assert sorted(map(tuple, final.select(cols).collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_refresh_after_partial_load_without_ledger_row(spark, sf0001, scratch):
+    raw = RawTables(spark, sf0001)
+    want = counts(warehouse.refresh_warehouse(spark, sf0001, os.path.join(scratch, "clean")))
+    wh = Warehouse(spark, os.path.join(scratch, "stopped"))
+    # a stop mid-write: one completed load holds a single row and no ledger row
+    load = raw.load_ledger.where(F.col("schema_name") == "fantasy").orderBy("load_id").first()["load_id"]
+    part = raw.player_snapshots.where(F.col("load_id") == load).limit(1)
+    wh.write_log(part, "raw", "elements", ["load_id"])
+    got = counts(warehouse.refresh_warehouse(spark, sf0001, os.path.join(scratch, "stopped")))
+    assert got == want
