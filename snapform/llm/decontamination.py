@@ -45,7 +45,7 @@ def item_windows(items: DataFrame, window: int = WINDOW) -> DataFrame:
 
 
 def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Every row of `docs` with `n_words`, `n_hit` (words inside any item window),
+    """`doc_id` of every row of `docs` with `n_words`, `n_hit` (words inside any item window),
     `item_ids` (sorted as strings) and `spans` (first word and end of each hit passage).
 
     Documents are told apart by doc_id and text; rows that agree in both get the same
@@ -64,7 +64,7 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
         .select("doc_id", "text_hash", "at", "size", "hash", "item_words")
         for size in sizes
     ]
-    result = docs.withColumns({"text_hash": F.xxhash64("text"), "n_words": F.size(words_of(F.col("text"))).cast("long")})
+    result = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.size(words_of(F.col("text"))).cast("long").alias("n_words"))
     if not looked_up:
         none = {"n_hit": F.lit(0).cast("long"), "item_ids": F.array().cast("array<string>"),
                 "spans": F.array().cast("array<struct<start:int,end:int>>")}
@@ -90,7 +90,7 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
     )
     met = result["doc_id"].eqNullSafe(marks["hit_doc"]) & (result["text_hash"] == marks["hit_text"])
     return result.join(marks, met, "left").select(
-        *docs.columns, "n_words",
+        result["doc_id"], "n_words",
         F.coalesce("hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("found_ids", F.array().cast("array<string>")).alias("item_ids"),
         F.coalesce("found_spans", F.array().cast("array<struct<start:int,end:int>>")).alias("spans"),
