@@ -161,7 +161,7 @@ def train(labelled: DataFrame, texts_per_language: int = 3000, calibration_texts
     hash of their ids, and rejection limits from about so many others. Rows without
     text or label are left out; without any row there are no languages."""
     labelled = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
-    sizes = labelled.groupBy("lang").count()
+    sizes = F.broadcast(labelled.groupBy("lang").count())  # a row for each language
     wanted = texts_per_language + calibration_texts
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) * F.greatest("count", F.lit(wanted)) / float(1 << 30)
     chosen = labelled.join(sizes, "lang").withColumn("place", place).where(F.col("place") < wanted)
@@ -189,7 +189,8 @@ def train(labelled: DataFrame, texts_per_language: int = 3000, calibration_texts
         return pa.StructArray.from_arrays([pa.array(own), pa.array([float(n) for _, n in found])], ["entropy", "n"])
 
     held = chosen.where(~counted & F.col("lang").isin(languages)).select("lang", measured("text", "lang").alias("m"))
-    held = held.select("lang", "m.*").where("n > 0").toPandas()
+    held = held.select("lang", "m.*").toPandas()
+    held = held[held["n"] > 0]
     for i, lang in enumerate(languages):
         own = held[held["lang"] == lang]
         if len(own):

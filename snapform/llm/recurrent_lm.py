@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +26,13 @@ from pyspark.sql import functions as F
 
 END = b""  # no word is empty
 CLASSES = 64
-STATE = 24
+STATE = 16
 STEPS = 32
 FREQUENT_WORDS = 200_000
 SAMPLE_DOCUMENTS = 400
 WORDS_IN_MEMORY = 1_000_000
 SCORED_AT_ONCE = 4_000_000
+TEXTS_SIDE_BY_SIDE = 256
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -116,18 +118,21 @@ class Network:
             states[t] = state
         return states, kept
 
-    def class_probabilities(self, states: np.ndarray) -> np.ndarray:
-        scores = states.reshape(-1, STATE) @ self.output + self.bias
-        scores -= scores.max(axis=1, keepdims=True)
-        np.exp(scores, out=scores)
-        scores /= scores.sum(axis=1, keepdims=True)
-        return scores
+    def class_odds(self, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Odds of each class after each state, and their sums. States lie between -1 and
+        1, so the exponents stay small and need no shift; the limit guards them."""
+        odds = states.reshape(-1, STATE) @ self.output
+        odds += self.bias
+        np.minimum(odds, 80, out=odds)
+        np.exp(odds, out=odds)
+        return odds, odds @ np.ones((CLASSES, 1), np.float32)
 
     def learn(self, before: np.ndarray, after: np.ndarray, real: np.ndarray, state: np.ndarray, rate: float) -> np.ndarray:
         """One update on a window (texts, steps) by backpropagation within it; returns the
         state to carry on. real: 1 where a text has a word."""
         states, kept = self.run(before, state)
-        error = self.class_probabilities(states)
+        error, sums = self.class_odds(states)
+        error /= sums
         error[np.arange(len(error)), after.T.ravel()] -= 1
         error *= (real.T.ravel() / max(real.sum(), 1))[:, None]
         back = (error @ self.output.T).reshape(states.shape)
@@ -176,30 +181,37 @@ def windows(texts: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, n
         yield before, after, real, live
 
 
+def side_by_side(texts: list[np.ndarray]) -> Iterator[np.ndarray]:
+    """Numbers of texts of like length, longest first, in groups that fit in a cache."""
+    order = np.argsort([-len(t) for t in texts], kind="stable")
+    for at in range(0, len(order), TEXTS_SIDE_BY_SIDE):
+        yield order[at : at + TEXTS_SIDE_BY_SIDE]
+
+
 def train_on(network: Network, texts: list[np.ndarray], rate: float) -> None:
-    texts = sorted(texts, key=len, reverse=True)
-    state = np.zeros((len(texts), STATE), np.float32)
-    for before, after, real, live in windows(texts):
-        state = network.learn(before, after, real, state[:live], rate)
+    for group in side_by_side(texts):
+        state = np.zeros((len(group), STATE), np.float32)
+        for before, after, real, live in windows([texts[i] for i in group]):
+            state = network.learn(before, after, real, state[:live], rate)
 
 
 def log_likelihoods(network: Network, texts: list[np.ndarray]) -> np.ndarray:
     """log10 probability of each text's classes."""
-    order = np.argsort([-len(t) for t in texts], kind="stable")
-    total, state = np.zeros(len(texts)), np.zeros((len(texts), STATE), np.float32)
-    for before, after, real, live in windows([texts[i] for i in order]):
-        states, _ = network.run(before, state[:live])
-        chances = network.class_probabilities(states)[np.arange(before.size), after.T.ravel()]
-        total[:live] += (np.log10(np.maximum(chances, 1e-30)).reshape(-1, live) * real.T).sum(axis=0)
-        state = states[-1]
-    out = np.empty(len(texts))
-    out[order] = total
-    return out
+    total = np.zeros(len(texts))
+    for group in side_by_side(texts):
+        state = np.zeros((len(group), STATE), np.float32)
+        for before, after, real, live in windows([texts[i] for i in group]):
+            states, _ = network.run(before, state[:live])
+            odds, sums = network.class_odds(states)
+            chances = odds[np.arange(before.size), after.T.ravel()] / sums[:, 0]
+            total[group[:live]] += (np.log10(np.maximum(chances, 1e-30)).reshape(-1, live) * real.T).sum(axis=0)
+            state = states[-1]
+    return total
 
 
 def places_of(words: list[bytes], lexicon: Lexicon) -> np.ndarray:
     rare, find = len(lexicon.index), lexicon.index.get
-    return np.array([find(w, rare) for w in words] + [rare - 1], np.int64)
+    return np.fromiter(chain(map(find, words, repeat(rare)), [rare - 1]), np.int64, len(words) + 1)
 
 
 def train(docs: DataFrame, lexicon: Lexicon) -> Network:

@@ -52,7 +52,7 @@ def record(page_id: int | None, url: str | None, payload: bytes, digest: str, re
         "Content-Length": len(body),
     }
     lines = "".join(f"{k}: {v}\r\n" for k, v in head.items() if v is not None)
-    packer = zlib.compressobj(4, zlib.DEFLATED, 31)
+    packer = zlib.compressobj(1, zlib.DEFLATED, 31)
     return packer.compress(f"WARC/1.1\r\n{lines}\r\n".encode() + body + b"\r\n\r\n") + packer.flush()
 
 

@@ -67,11 +67,13 @@ class WordEncoder:
     def encoded(self, texts: list[str | None]):
         """The ids of each text in turn; none for a null text."""
         for at in range(0, len(texts), self.TEXTS_AT_ONCE):
-            split = [t.replace("\n", " ").split(" ") if t else [] for t in texts[at : at + self.TEXTS_AT_ONCE]]
             if len(self.known) > self.MOST_WORDS:
                 self.known = {"": b""}
-            known = self.known
-            if new := {w for words in split for w in words if w not in known}:
+            split = [t.replace("\n", " ").split(" ") if t else [] for t in texts[at : at + self.TEXTS_AT_ONCE]]
+            found = [list(map(self.known.get, words)) for words in split]
+            new = {w for words, ids in zip(split, found, strict=True) if None in ids
+                   for w, i in zip(words, ids, strict=True) if i is None}
+            if new:
                 self.learn(new)
-            for words in split:
-                yield b"".join([known[w] for w in words])
+            for words, ids in zip(split, found, strict=True):
+                yield b"".join(map(self.known.__getitem__, words) if None in ids else ids)
