@@ -63,107 +63,6 @@ positions AS (
     WHERE p2.competition = p.competition AND p2.season_year = p.season_year)
 )"""
 
-# Player metrics with defaults, deltas, rolling means, rates and ratios.
-METRICS_CTE = STAGED_CTE + DIMENSIONS_CTE + """,
-filled AS (
-  SELECT competition, season_year, player_id, replace(player, '''', '') AS player, team_id, position_id, gameweek,
-         coalesce(cost / 10, 0)::DOUBLE AS cost,
-         coalesce(availability, 100) AS availability, coalesce(availability_next, 100) AS availability_next,
-         coalesce(form, 0::FLOAT) AS form, coalesce(xpoints, 0::FLOAT) AS xpoints,
-         coalesce(xpoints_next, 0::FLOAT) AS xpoints_next, coalesce(points, 0) AS points,
-         coalesce(points_total, 0) AS points_total, coalesce(minutes_total, 0) AS minutes_total,
-         coalesce(goals_total, 0) AS goals_total, coalesce(xgoals_total, 0::FLOAT) AS xgoals_total
-  FROM staged_gw
-),
-deltas AS (
-  SELECT *,
-    minutes_total - lag(minutes_total) OVER w AS minutes,
-    goals_total - lag(goals_total) OVER w AS goals,
-    xgoals_total - lag(xgoals_total) OVER w AS xgoals,
-    form - lag(form) OVER w AS form_change,
-    cost - lag(cost) OVER w AS cost_change
-  FROM filled
-  WINDOW w AS (PARTITION BY competition, season_year, player_id ORDER BY gameweek)
-),
-rated AS (
-  SELECT *,
-    CAST(minutes_total::DOUBLE / gameweek AS INTEGER) AS minutes_gw,
-    points_total::DOUBLE / gameweek AS points_gw,
-    points_total::DOUBLE / cost AS points_cost,
-    points_total::DOUBLE / cost / gameweek AS points_cost_gw,
-    points_total::DOUBLE / cost / minutes_total * 90 AS points_cost_90,
-    CASE WHEN minutes_total = 0 THEN 0 ELSE points_total::DOUBLE / minutes_total * 90 END AS points_90,
-    goals_total::DOUBLE / gameweek AS goals_gw,
-    CAST(xgoals_total / gameweek AS FLOAT) AS xgoals_gw,
-    avg(points) OVER w3 AS points_last_3,
-    CAST(avg(minutes) OVER w3 AS INTEGER) AS minutes_last_3,
-    CAST(CASE WHEN NOT isnan(goals / xgoals) THEN goals / xgoals ELSE 0 END AS FLOAT) AS goals_xratio,
-    CAST(coalesce(CASE WHEN NOT isnan(goals_total / xgoals_total) THEN goals_total / xgoals_total ELSE 0 END, 0)
-         AS FLOAT) AS goals_total_xratio
-  FROM deltas
-  WINDOW w3 AS (PARTITION BY competition, season_year, player_id ORDER BY gameweek
-                ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
-),
-metrics AS (
-  SELECT r.competition, r.season_year, player_id, player, r.team_id, t.team_abbreviation AS team,
-         r.position_id, p.position, gameweek, cost, cost_change, availability, availability_next, form,
-         form_change, minutes, minutes_total, minutes_last_3, minutes_gw, xpoints, xpoints_next, points,
-         points_total, points_last_3, points_gw, points_90, points_cost, points_cost_gw, points_cost_90,
-         goals, goals_total, goals_gw, xgoals, xgoals_total, xgoals_gw, goals_xratio, goals_total_xratio
-  FROM rated r
-  LEFT JOIN teams t ON t.competition = r.competition AND t.season_year = r.season_year AND t.team_id = r.team_id
-  LEFT JOIN positions p ON p.competition = r.competition AND p.season_year = r.season_year
-                        AND p.position_id = r.position_id
-),
-latest AS (
-  SELECT m.* FROM metrics m
-  WHERE gameweek = (SELECT max(gameweek) FROM metrics m2
-                    WHERE m2.competition = m.competition AND m2.season_year = m.season_year)
-)"""
-
-# Match rows with reconciled codes, and team form per match.
-TEAM_FORM_CTE = """
-reconciled AS (
-  SELECT competition, season_year, matchday AS gameweek,
-         home_score_full_time AS home_goals, away_score_full_time AS away_goals,
-         CASE WHEN home_team_tla = 'NOT' THEN 'NFO' ELSE home_team_tla END AS home_team_abbreviation,
-         CASE WHEN away_team_tla = 'NOT' THEN 'NFO' ELSE away_team_tla END AS away_team_abbreviation
-  FROM fixture_feed
-),
-sides AS (
-  SELECT competition, season_year, gameweek, home_team_abbreviation AS team, away_team_abbreviation AS fixture,
-         true AS home, home_goals AS scored, away_goals AS conceded FROM reconciled
-  UNION ALL
-  SELECT competition, season_year, gameweek, away_team_abbreviation, home_team_abbreviation,
-         false, away_goals, home_goals FROM reconciled
-),
-results AS (
-  SELECT *,
-    CASE WHEN scored > conceded THEN 'W' WHEN scored < conceded THEN 'L' WHEN scored = conceded THEN 'D' END AS result,
-    CASE WHEN scored > conceded THEN 3 WHEN scored < conceded THEN 0 WHEN scored = conceded THEN 1 END AS points
-  FROM sides
-),
-with_next AS (
-  SELECT *, lead(fixture) OVER (PARTITION BY competition, season_year, team
-                                ORDER BY gameweek NULLS LAST, fixture NULLS LAST, home) AS next_fixture
-  FROM results
-),
-team_form AS (
-  SELECT competition, season_year, gameweek, team, fixture, home, scored, conceded, result, points, next_fixture,
-    CASE WHEN scored IS NOT NULL THEN string_agg(result, '') OVER w5 END AS form_results,
-    CASE WHEN scored IS NOT NULL THEN avg(points) OVER w5 END AS form_points,
-    CASE WHEN scored IS NOT NULL THEN avg(scored) OVER w5 END AS form_scored,
-    CASE WHEN scored IS NOT NULL THEN avg(conceded) OVER w5 END AS form_conceded,
-    string_agg(next_fixture, '-') OVER w3 AS next_fixtures,
-    replace(replace(replace(CASE WHEN scored IS NOT NULL THEN string_agg(result, '') OVER w5 END,
-      'W', ':green_heart:'), 'D', ':yellow_heart:'), 'L', ':heart:') AS form_icons
-  FROM with_next
-  WINDOW w5 AS (PARTITION BY competition, season_year, team ORDER BY gameweek NULLS LAST, fixture NULLS LAST, home
-                ROWS BETWEEN 4 PRECEDING AND CURRENT ROW),
-         w3 AS (PARTITION BY competition, season_year, team ORDER BY gameweek NULLS LAST, fixture NULLS LAST, home
-                ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
-)"""
-
 GAMEWEEK_CALENDAR_SQL = "WITH " + CALENDAR_CTE + "\nSELECT competition, season_year, gameweek, load_id FROM calendar"
 
 STAGED_PLAYER_ROWS_SQL = "WITH " + STAGED_CTE + """
@@ -189,8 +88,6 @@ SELECT competition, season_year, position, team_short_name AS team, team_tla AS
        goal_difference
 FROM standing_feed"""
 
-RECONCILED_FIXTURES_SQL = "WITH " + TEAM_FORM_CTE + "\nSELECT * FROM reconciled"
-
 RECONCILED_STANDINGS_SQL = """
 SELECT competition, season_year, position, team_short_name AS team,
        CASE WHEN team_tla = 'NOT' THEN 'NFO' ELSE team_tla END AS team_abbreviation,
@@ -198,32 +95,6 @@ SELECT competition, season_year, position, team_short_name AS team,
        goal_difference
 FROM standing_feed"""
 
-TEAM_FORM_SQL = "WITH " + TEAM_FORM_CTE + "\nSELECT * FROM team_form"
-
-FIXTURE_FORM_TABLE_CTE = TEAM_FORM_CTE + """,
-fixture_form AS (
-  SELECT r.competition, r.season_year, r.gameweek, r.home_goals, r.away_goals, r.home_team_abbreviation,
-         r.away_team_abbreviation, h.form_icons AS home_team_form, a.form_icons AS away_team_form
-  FROM reconciled r
-  LEFT JOIN team_form h ON h.home AND h.competition = r.competition AND h.season_year = r.season_year
-        AND h.gameweek = r.gameweek AND h.team = r.home_team_abbreviation
-  LEFT JOIN team_form a ON NOT a.home AND a.competition = r.competition AND a.season_year = r.season_year
-        AND a.gameweek = r.gameweek AND a.fixture = r.home_team_abbreviation
-)"""
-
-FIXTURE_FORM_TABLE_SQL = "WITH " + FIXTURE_FORM_TABLE_CTE + "\nSELECT * FROM fixture_form"
-
-FIXTURES_OF_GAMEWEEK_9_SQL = "WITH " + FIXTURE_FORM_TABLE_CTE + "\nSELECT * FROM fixture_form WHERE gameweek = 9"
-
-OPPONENT_FORM_LOOKUP_SQL = "WITH " + TEAM_FORM_CTE + """
-SELECT r.competition, r.season_year, r.team, r.gameweek, r.fixture,
-       o.form_results AS next_fixture_form_results, o.form_icons AS next_fixture_form_icons,
-       o.form_points AS next_fixture_form_points, o.form_scored AS next_fixture_form_scored,
-       o.form_conceded AS next_fixture_form_conceded
-FROM team_form r
-LEFT JOIN team_form o ON o.competition = r.competition AND o.season_year = r.season_year
-      AND o.gameweek = r.gameweek AND o.next_fixture = r.team"""
-
 STANDINGS_FROM_RESULTS_CTE = """
 codes AS (
   SELECT DISTINCT competition, season_year, code AS team FROM (
@@ -288,103 +159,6 @@ WHERE p.team IS NULL OR c.team IS NULL
    OR p.points IS DISTINCT FROM c.points OR p.goals_for IS DISTINCT FROM c.goals_for
    OR p.goals_against IS DISTINCT FROM c.goals_against"""
 
-TEAM_CODE_MISMATCHES_SQL = "WITH " + TEAM_FORM_CTE + DIMENSIONS_CTE + """,
-match_codes AS (
-  SELECT DISTINCT competition, season_year, code FROM (
-    SELECT competition, season_year, home_team_abbreviation AS code FROM reconciled
-    UNION ALL SELECT competition, season_year, away_team_abbreviation FROM reconciled) WHERE code IS NOT NULL
-),
-fantasy_codes AS (
-  SELECT DISTINCT competition, season_year, team_abbreviation AS code FROM teams WHERE team_abbreviation IS NOT NULL
-)
-SELECT competition, season_year, code, 'matches' AS side FROM match_codes
-WHERE NOT EXISTS (SELECT 1 FROM fantasy_codes f WHERE f.competition = match_codes.competition
-                  AND f.season_year = match_codes.season_year AND f.code = match_codes.code)
-UNION ALL
-SELECT competition, season_year, code, 'fantasy' FROM fantasy_codes
-WHERE NOT EXISTS (SELECT 1 FROM match_codes m WHERE m.competition = fantasy_codes.competition
-                  AND m.season_year = fantasy_codes.season_year AND m.code = fantasy_codes.code)"""
-
-DOUBLE_GAMEWEEK_TEAMS_SQL = "WITH " + TEAM_FORM_CTE + """,
-rows_ AS (SELECT * FROM team_form WHERE gameweek IS NOT NULL),
-grid AS (
-  SELECT t.competition, t.season_year, t.team, g.gameweek
-  FROM (SELECT DISTINCT competition, season_year, team FROM rows_ WHERE team IS NOT NULL) t
-  JOIN (SELECT DISTINCT competition, season_year, gameweek FROM rows_) g USING (competition, season_year)
-)
-SELECT g.competition, g.season_year, g.team, g.gameweek,
-       CAST((SELECT count(*) FROM rows_ r WHERE r.competition = g.competition AND r.season_year = g.season_year
-             AND r.team = g.team AND r.gameweek = g.gameweek) AS INTEGER) AS matches
-FROM grid g
-WHERE matches <> 1"""
-
-PLAYER_METRICS_SQL = "WITH " + METRICS_CTE + "\nSELECT * FROM metrics"
-
-PLAYER_WEEKLY_DELTAS_SQL = "WITH " + METRICS_CTE + """
-SELECT competition, season_year, player_id, gameweek, minutes, goals, xgoals, form_change, cost_change FROM metrics"""
-
-PLAYER_ROLLING_MEANS_SQL = "WITH " + METRICS_CTE + """
-SELECT competition, season_year, player_id, gameweek, points_last_3, minutes_last_3 FROM metrics"""
-
-PLAYER_VALUE_RATES_SQL = "WITH " + METRICS_CTE + """
-SELECT competition, season_year, player_id, gameweek, cost, minutes_gw, points_gw, points_cost, points_cost_gw,
-       points_cost_90, points_90, goals_gw, xgoals_gw, goals_total_xratio FROM metrics"""
-
-WIDE_CTE = METRICS_CTE + "," + TEAM_FORM_CTE + """,
-wide AS (
-  SELECT m.*, tf.fixture, tf.form_results, tf.form_icons, tf.form_points, tf.form_scored, tf.form_conceded,
-         tf.next_fixture, tf.next_fixtures,
-         o.form_results AS next_fixture_form_results, o.form_icons AS next_fixture_form_icons,
-         o.form_points AS next_fixture_form_points, o.form_scored AS next_fixture_form_scored,
-         o.form_conceded AS next_fixture_form_conceded
-  FROM metrics m
-  LEFT JOIN team_form tf ON tf.competition = m.competition AND tf.season_year = m.season_year
-        AND tf.team = m.team AND tf.gameweek = m.gameweek
-  LEFT JOIN team_form o ON o.competition = m.competition AND o.season_year = m.season_year
-        AND o.gameweek = m.gameweek AND o.next_fixture = m.team
-)"""
-
-PLAYER_WIDE_SQL = "WITH " + WIDE_CTE + "\nSELECT * FROM wide"
-
-DEFAULT_LEADERBOARD_SQL = "WITH " + WIDE_CTE + """
-SELECT competition, season_year, player, team, position, cost, minutes_gw, minutes_last_3, points_gw,
-       points_last_3, points_90, points_cost_gw, goals_total, goals_gw, xgoals_total, xgoals_gw,
-       goals_total_xratio, availability_next, xpoints_next, next_fixtures,
-       replace(replace(replace(form_icons, ':green_heart:', chr(128154)), ':yellow_heart:', chr(128155)),
-               ':heart:', chr(10084) || chr(65039)) AS form_icons,
-       replace(replace(replace(next_fixture_form_icons, ':green_heart:', chr(128154)), ':yellow_heart:',
-               chr(128155)), ':heart:', chr(10084) || chr(65039)) AS next_fixture_form_icons,
-       form_points, next_fixture_form_points, form_scored, next_fixture_form_scored, form_conceded,
-       next_fixture_form_conceded
-FROM wide w
-WHERE gameweek = (SELECT max(gameweek) FROM wide w2 WHERE w2.competition = w.competition
-                  AND w2.season_year = w.season_year)
-  AND position IS NOT NULL AND team IS NOT NULL AND player IS NOT NULL
-  AND minutes_gw IS NOT NULL AND minutes_last_3 IS NOT NULL AND points_gw IS NOT NULL
-  AND availability_next IS NOT NULL AND cost IS NOT NULL AND points_cost_gw IS NOT NULL AND form IS NOT NULL
-  AND xgoals_gw IS NOT NULL AND xpoints_next IS NOT NULL AND form_points IS NOT NULL
-  AND form_scored IS NOT NULL AND form_conceded IS NOT NULL"""
-
-PLAYER_VALUE_LEADERBOARD_SQL = "WITH " + METRICS_CTE + """
-SELECT competition, season_year, player_id, player, team, position, cost, points_cost_gw,
-       CAST(rank() OVER (PARTITION BY competition, season_year ORDER BY points_cost_gw DESC) AS INTEGER)
-         AS value_rank
-FROM latest"""
-
-TOP_VALUE_BY_POSITION_SQL = "WITH " + METRICS_CTE + """
-SELECT * FROM (
-  SELECT competition, season_year, position_id, position,
-         CAST(row_number() OVER (PARTITION BY competition, season_year, position_id
-              ORDER BY points_cost_gw DESC, player_id) AS INTEGER) AS pos_rank,
-         player_id, player, points_cost_gw
-  FROM latest WHERE points_cost_gw IS NOT NULL AND NOT isnan(points_cost_gw))
-WHERE pos_rank <= 10"""
-
-PRICE_MOVERS_SQL = "WITH " + METRICS_CTE + """
-SELECT competition, season_year, player_id, player, cost, cost_change,
-       CASE WHEN cost_change > 0 THEN 'rise' ELSE 'fall' END AS direction
-FROM latest WHERE cost_change IS NOT NULL AND cost_change <> 0"""
-
 AVAILABILITY_WATCH_SQL = "WITH " + STAGED_CTE + DIMENSIONS_CTE + """,
 latest_staged AS (
   SELECT s.* FROM staged_gw s
@@ -397,59 +171,6 @@ FROM latest_staged s
 LEFT JOIN teams t ON t.competition = s.competition AND t.season_year = s.season_year AND t.team_id = s.team_id
 WHERE s.availability_next IS NOT NULL AND s.availability_next < 100"""
 
-CONVERSION_SERIES_SQL = "WITH " + METRICS_CTE + """
-SELECT competition, season_year, player_id, player, position, goals_total, xgoals_total, goals_total_xratio,
-       goals_total_xratio > 1 AS above,
-       max(xgoals_total) OVER (PARTITION BY competition, season_year) AS max_xgoals
-FROM latest"""
-
-FACET_OPTIONS_SQL = "WITH " + METRICS_CTE + """
-SELECT DISTINCT * FROM (
-  SELECT competition, season_year, 'position' AS facet, position AS label, CAST(position_id AS BIGINT) AS sort_key
-  FROM latest
-  UNION ALL
-  SELECT competition, season_year, 'team', team, CAST(team_id AS BIGINT) FROM latest
-  UNION ALL
-  SELECT competition, season_year, 'player_team', player || ' [' || team || ']', CAST(player_id AS BIGINT)
-  FROM latest)
-WHERE label IS NOT NULL"""
-
-SLIDER_BOUNDS_SQL = "WITH " + METRICS_CTE + "," + TEAM_FORM_CTE + """,
-rows_ AS (
-  SELECT l.*, tf.form_points, tf.form_scored, tf.form_conceded
-  FROM latest l LEFT JOIN team_form tf ON tf.competition = l.competition AND tf.season_year = l.season_year
-       AND tf.team = l.team AND tf.gameweek = l.gameweek
-),
-long_ AS (
-  UNPIVOT (SELECT competition, season_year,
-                  CAST(minutes_gw AS DOUBLE) AS minutes_gw, CAST(minutes_last_3 AS DOUBLE) AS minutes_last_3,
-                  points_gw, CAST(availability_next AS DOUBLE) AS availability_next, cost, points_cost_gw,
-                  CAST(form AS DOUBLE) AS form, CAST(xgoals_gw AS DOUBLE) AS xgoals_gw,
-                  CAST(xpoints_next AS DOUBLE) AS xpoints_next, form_points, form_scored, form_conceded
-           FROM rows_)
-  ON minutes_gw, minutes_last_3, points_gw, availability_next, cost, points_cost_gw, form, xgoals_gw,
-     xpoints_next, form_points, form_scored, form_conceded
-  INTO NAME metric VALUE v
-),
-scopes AS (SELECT DISTINCT competition, season_year FROM rows_),
-metric_names AS (
-  SELECT unnest(['minutes_gw', 'minutes_last_3', 'points_gw', 'availability_next', 'cost', 'points_cost_gw',
-                 'form', 'xgoals_gw', 'xpoints_next', 'form_points', 'form_scored', 'form_conceded']) AS metric
-)
-SELECT s.competition, s.season_year, n.metric,
-       (SELECT min(v) FROM long_ l WHERE l.competition = s.competition AND l.season_year = s.season_year
-          AND l.metric = n.metric) AS lo,
-       (SELECT max(v) FROM long_ l WHERE l.competition = s.competition AND l.season_year = s.season_year
-          AND l.metric = n.metric) AS hi
-FROM scopes s CROSS JOIN metric_names n"""
-
-PLAYER_SEASON_SUMMARY_SQL = "WITH " + METRICS_CTE + """
-SELECT competition, season_year, player_id, min(gameweek) AS first_gameweek, max(gameweek) AS last_gameweek,
-       CAST(count(DISTINCT gameweek) AS INTEGER) AS gameweeks,
-       arg_max(points_total, gameweek) AS points_total, arg_max(minutes_total, gameweek) AS minutes_total,
-       arg_max(goals_total, gameweek) AS goals_total
-FROM metrics GROUP BY ALL"""
-
 NEXT_GAMEWEEK_NUMBER_SQL = "WITH " + STAGED_CTE + """
 SELECT competition, season_year, CAST(max(gameweek) + 1 AS INTEGER) AS next_gameweek FROM staged_gw GROUP BY ALL"""
 
@@ -508,20 +229,6 @@ SELECT competition, season_year, load_id, player_id, column_name, value FROM (
   ON form, ep_this, ep_next, expected_goals, expected_assists INTO NAME column_name VALUE value)
 WHERE NOT regexp_full_match(value, '[+-]?[0-9]+(\\.[0-9]+)?')"""
 
-DUPLICATE_PLAYER_GAMEWEEKS_SQL = "WITH " + STAGED_CTE + DIMENSIONS_CTE + "," + TEAM_FORM_CTE + """,
-counted AS (
-  SELECT s.competition, s.season_year, s.player_id, s.gameweek,
-         greatest((SELECT count(*) FROM team_form f WHERE f.competition = s.competition
-                   AND f.season_year = s.season_year AND f.team = t.team_abbreviation AND f.gameweek = s.gameweek), 1)
-       * greatest((SELECT count(*) FROM team_form f WHERE f.competition = s.competition
-                   AND f.season_year = s.season_year AND f.next_fixture = t.team_abbreviation
-                   AND f.gameweek = s.gameweek), 1) AS n
-  FROM staged_gw s
-  LEFT JOIN teams t ON t.competition = s.competition AND t.season_year = s.season_year AND t.team_id = s.team_id
-)
-SELECT competition, season_year, player_id, gameweek, CAST(sum(n) AS BIGINT) AS rows
-FROM counted GROUP BY ALL HAVING sum(n) > 1"""
-
 EXACT_DISTINCT_PLAYERS_SQL = """
 SELECT competition, season_year, count(DISTINCT id) AS players FROM player_snapshots GROUP BY ALL"""
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A decimal number as text: optional sign, digits, optional '.' and digits.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_TEXT = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str], name: str = "rows") -> DataFrame:

@@ -58,10 +58,10 @@ def examples(metrics: DataFrame) -> DataFrame:
         "gameweek",
         x.alias("x"),
         F.lead(F.col("points"), 1).over(per_player).cast("double").alias("label"),
+        F.lead(F.col("gameweek"), 1).over(per_player).alias("label_gameweek"),
         _finite(F.col("form")).alias("baseline"),
     )
-    # One row of marks per scope: a broadcast join.
-    return rows.join(F.broadcast(marks), list(SCOPE))
+    return rows.join(marks, list(SCOPE))
 
 
 def _normal_sums(train: DataFrame, coef: DataFrame | None, k: int) -> DataFrame:
@@ -70,7 +70,7 @@ def _normal_sums(train: DataFrame, coef: DataFrame | None, k: int) -> DataFrame:
         w = F.lit(1.0)
         rows = train
     else:
-        rows = train.join(F.broadcast(coef), list(SCOPE))
+        rows = train.join(coef, list(SCOPE))
         fit = F.aggregate(F.zip_with("x", "beta", lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
         w = F.lit(1.0) / F.greatest(F.abs(F.col("label") - fit), F.lit(MIN_RESIDUAL))
     rows = rows.select(*SCOPE, "x", "label", w.alias("w"))
@@ -124,22 +124,22 @@ def next_gameweek_points(metrics: DataFrame) -> DataFrame:
     # The examples feed sixteen fitting passes: cut their lineage once.
     ex = examples(metrics).checkpoint()
     labelled = ex.where(F.col("label").isNotNull())
-    last_train = labelled.where(F.col("gameweek") < F.col("h")).groupBy(*SCOPE).agg(
+    last_train = labelled.where(F.col("label_gameweek") < F.col("h")).groupBy(*SCOPE).agg(
         F.max("gameweek").alias("v")
     )
-    staged = labelled.join(F.broadcast(last_train), list(SCOPE))
+    staged = labelled.join(last_train, list(SCOPE))
     # Validate: fit below the last training gameweek, score on it against form.
-    early = fit(staged.where(F.col("gameweek") < F.col("v")))
-    scored = staged.where(F.col("gameweek") == F.col("v")).join(F.broadcast(early), list(SCOPE))
+    early = fit(staged.where(F.col("label_gameweek") < F.col("v")))
+    scored = staged.where(F.col("gameweek") == F.col("v")).join(early, list(SCOPE))
     fitted = F.aggregate(F.zip_with("x", "beta", lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
     verdict = scored.groupBy(*SCOPE).agg(
         (F.avg(F.abs(fitted - F.col("label"))) <= F.avg(F.abs(F.col("baseline") - F.col("label")))).alias(
             "use_model"
         )
     )
-    final = fit(labelled.where(F.col("gameweek") < F.col("h")))
+    final = fit(labelled.where(F.col("label_gameweek") < F.col("h")))
     target = ex.where((F.col("gameweek") == F.col("h")) | (F.col("gameweek") == F.col("top")))
-    out = target.join(F.broadcast(final), list(SCOPE), "left").join(F.broadcast(verdict), list(SCOPE), "left")
+    out = target.join(final, list(SCOPE), "left").join(verdict, list(SCOPE), "left")
     model_value = F.when(F.col("beta").isNotNull(), fitted)
     use = F.coalesce(F.col("use_model"), F.lit(False)) & model_value.isNotNull()
     value = F.when(use, model_value).otherwise(F.col("baseline"))

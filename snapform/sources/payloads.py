@@ -26,12 +26,25 @@ ENDPOINT_DATA_KEYS = {"bootstrap": "elements", "matches": "matches", "standings"
 _OBJECT_START = r"^\s*\{"
 
 
+# Bytes that a parsed document may take.
+LARGEST_BODY = 128 * 1024 * 1024 - 1024
+
+
 def parsed(landed: DataFrame, endpoint: str | None = None) -> DataFrame:
     """Landed rows with `doc` (VARIANT, NULL when the body is not valid JSON) and
-    `is_object` (valid JSON whose top level is an object)."""
+    `is_object` (valid JSON whose top level is an object). A body beyond the parser's
+    size limit fails the job; it is not invalid, and its rows must not be lost."""
     rows = landed if endpoint is None else landed.where(F.col("endpoint") == F.lit(endpoint))
-    doc = F.try_parse_json(F.col("body"))
-    return rows.withColumn("doc", doc).withColumn(
+    # The parser stops after the first value. The body is parsed as the first of two
+    # array elements, the second being its hash, so nothing may follow the document.
+    mark = F.sha2("body", 256)
+    pair = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(',"'), mark, F.lit('"]')))
+    whole = (F.try_variant_get(F.col("pair"), "$[1]", "string") == mark) & F.variant_get(F.col("pair"), "$[2]", "variant").isNull()
+    too_large = F.raise_error(F.concat(F.lit("document too large to parse, load "), F.col("load_id"))).cast("variant")
+    doc = F.when(whole, F.variant_get(F.col("pair"), "$[0]", "variant")).when(
+        F.col("pair").isNull() & (F.octet_length("body") > LARGEST_BODY), too_large
+    )
+    return rows.withColumn("pair", pair).withColumn("doc", doc).drop("pair").withColumn(
         "is_object", F.col("doc").isNotNull() & F.col("body").rlike(_OBJECT_START)
     )
 
@@ -312,7 +325,7 @@ def evolve_schema(items: DataFrame, carry: Sequence[str] = ()) -> dict[str, Data
     return out
 
 
-def normalize_items(items: DataFrame, max_depth: int = 4) -> DataFrame:
+def normalize_items(items: DataFrame) -> DataFrame:
     """Flatten routed items into long-form normalised tables.
 
     `items` carries load_id, table_name, item_index and the item as VARIANT `v`.
@@ -322,7 +335,7 @@ def normalize_items(items: DataFrame, max_depth: int = 4) -> DataFrame:
     deterministic hashes of the load, table and position path. Output rows are
     (load_id, table_name, row_id, parent_row_id, list_index, column_name, value),
     with `value` as JSON text; a scalar array element is stored in column `value`.
-    Nesting deeper than `max_depth` is kept as JSON text in its column.
+    Levels are flattened until none is left; an empty object is kept as `{}`.
     """
     spark = items.sparkSession
     # Every depth level reads the parsed items: write them once to the shared
@@ -330,24 +343,24 @@ def normalize_items(items: DataFrame, max_depth: int = 4) -> DataFrame:
     # not send the levels back to the documents.
     shared_dir(spark)
     items = items.checkpoint()
-    row_id = F.sha2(F.concat_ws("/", F.col("load_id"), F.col("table_name"), F.col("item_index").cast("string")), 256)
+    own = [c for c in ("payload_id", "load_id") if c in items.columns]
+    row_id = F.sha2(F.concat_ws("/", *own, "table_name", F.col("item_index").cast("string")), 256)
     frontier = items.select(
         "load_id", "table_name", row_id.alias("row_id"), F.lit(None).cast("string").alias("parent_row_id"),
         F.col("item_index").cast("int").alias("list_index"), F.lit("").alias("prefix"), F.col("v"),
     )
     outputs = []
-    for depth in range(max_depth + 1):
+    while True:
         t = F.schema_of_variant(F.col("v"))
-        is_obj = t.startswith("OBJECT")
+        is_obj = t.startswith("OBJECT") & (t != "OBJECT<>")
         is_arr = t.startswith("ARRAY")
         name = F.when(F.col("prefix") == "", F.lit("value")).otherwise(F.col("prefix"))
-        last = depth == max_depth
-        scalars = frontier.where(~(is_obj | is_arr) | F.lit(last))
+        scalars = frontier.where(F.col("v").isNull() | ~(is_obj | is_arr))
         outputs.append(
             scalars.select("load_id", "table_name", "row_id", "parent_row_id", "list_index",
                            name.alias("column_name"), F.to_json("v").alias("value"))
         )
-        if last:
+        if frontier.where(is_obj | is_arr).isEmpty():
             break
         objects = frontier.where(is_obj).lateralJoin(spark.tvf.variant_explode(F.col("v").outer())).select(
             "load_id", "table_name", "row_id", "parent_row_id", "list_index",
@@ -366,7 +379,7 @@ def normalize_items(items: DataFrame, max_depth: int = 4) -> DataFrame:
                    256).alias("row_id"),
             "parent_row_id", F.col("list_index").cast("int"), F.lit("").alias("prefix"), "v",
         )
-        frontier = objects.unionByName(arrays)
+        frontier = objects.unionByName(arrays).checkpoint()
     out = outputs[0]
     for o in outputs[1:]:
         out = out.unionByName(o)

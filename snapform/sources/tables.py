@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 # The raw tables of the warehouse: the fantasy snapshot log (players, gameweeks,
 # teams, positions), the match provider's current state (matches, league tables),
@@ -46,7 +47,14 @@ class RawTables:
         self.root = root
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(table_path(self.root, name))
+        """The table; `load_id` is text even where it partitions the folder and looks
+        like a number."""
+        path = table_path(self.root, name)
+        found = self.spark.read.parquet(path)
+        if "load_id" not in found.columns or found.schema["load_id"].dataType == StringType():
+            return found
+        fields = [StructField(f.name, StringType()) if f.name == "load_id" else f for f in found.schema]
+        return self.spark.read.schema(StructType(fields)).parquet(path)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in RAW_TABLES:

@@ -51,6 +51,11 @@ class Warehouse:
         p = jvm.org.apache.hadoop.fs.Path(self.path(layer, name))
         return bool(p.getFileSystem(conf).exists(p))
 
+    def complete(self, layer: str, name: str) -> bool:
+        """Whether a write of the table has ended; a stopped first write leaves a folder
+        without the mark."""
+        return self.exists(layer, f"{name}/_SUCCESS")
+
     def write_log(self, df: DataFrame, layer: str, name: str, partition_cols: Sequence[str]) -> None:
         """Write rows, replacing only the partitions present in `df`.
 
@@ -88,7 +93,7 @@ class Warehouse:
         """Append one ledger row per (scope, load_id) of `loads`; call after the data
         is written. The ledger is append-only and holds one row per load and
         scope, so a batch is a single small file (its size is the number of loads
-        in the batch, not their rows); a load recorded twice is read once."""
+        in the batch, not their rows); a load that is already recorded is left out."""
         rows = loads.select("load_id", *SCOPE).distinct().select(
             "load_id",
             F.lit(schema_name).alias("schema_name"),
@@ -96,6 +101,8 @@ class Warehouse:
             F.current_timestamp().alias("inserted_at"),
             *SCOPE,
         )
+        done = self.ledger().where(F.col("schema_name") == schema_name).select("load_id", *SCOPE)
+        rows = rows.join(done, ["load_id", *SCOPE], "left_anti").select(rows.columns)
         rows.coalesce(1).write.mode("append").partitionBy("schema_name").parquet(self.path("raw", "_loads"))
 
     def ledger(self) -> DataFrame:

@@ -107,7 +107,7 @@ def maintain_fixture_state(docs_stream: DataFrame, fixture_feed: DataFrame, wh:
     spark = docs_stream.sparkSession
     no_docs = payloads.parsed(spark.createDataFrame([], docs_stream.schema))
     initial = fixture_versions(fixture_feed, no_docs).withColumn("batch_id", F.lit(-1).cast("bigint"))
-    if not wh.exists("stream", "fixture_versions"):
+    if not wh.complete("stream", "fixture_versions"):
         wh.write_log(initial, "stream", "fixture_versions", ["batch_id"])
     no_feed = fixture_feed.limit(0)
 

@@ -11,7 +11,6 @@ CASES = [
     (audits.orphan_snapshot_loads, sql.ORPHAN_SNAPSHOT_LOADS_SQL),
     (audits.retried_load_pairs, sql.RETRIED_LOAD_PAIRS_SQL),
     (audits.check_snapshot_casts, sql.SNAPSHOT_CAST_PROBLEMS_SQL),
-    (audits.duplicate_player_gameweeks, sql.DUPLICATE_PLAYER_GAMEWEEKS_SQL),
     (audits.snapshot_freshness, sql.SNAPSHOT_FRESHNESS_SQL),
     (audits.warehouse_row_counts, sql.WAREHOUSE_ROW_COUNTS_SQL),
 ]

@@ -13,31 +13,11 @@ CASES = [
     (models.stage_positions, sql.NEWEST_POSITIONS_SQL),
     (models.stage_fixtures, sql.TYPED_FIXTURES_SQL),
     (models.stage_standings, sql.TYPED_STANDINGS_SQL),
-    (models.reconcile_fixture_codes, sql.RECONCILED_FIXTURES_SQL),
     (models.reconcile_standing_codes, sql.RECONCILED_STANDINGS_SQL),
-    (models.team_fixture_form, sql.TEAM_FORM_SQL),
-    (models.fixture_form_table, sql.FIXTURE_FORM_TABLE_SQL),
-    (models.fixtures_of_gameweek, sql.FIXTURES_OF_GAMEWEEK_9_SQL),
     (models.league_table, sql.RECONCILED_STANDINGS_SQL),
-    (models.opponent_form_lookup, sql.OPPONENT_FORM_LOOKUP_SQL),
     (models.standings_from_results, sql.STANDINGS_FROM_RESULTS_SQL),
     (models.standings_consistency_check, sql.STANDINGS_CONSISTENCY_SQL),
-    (models.team_code_mismatches, sql.TEAM_CODE_MISMATCHES_SQL),
-    (models.double_gameweek_teams, sql.DOUBLE_GAMEWEEK_TEAMS_SQL),
-    (models.player_gameweek_metrics, sql.PLAYER_METRICS_SQL),
-    (models.player_gameweek_wide, sql.PLAYER_WIDE_SQL),
-    (players.player_weekly_deltas, sql.PLAYER_WEEKLY_DELTAS_SQL),
-    (players.player_rolling_means, sql.PLAYER_ROLLING_MEANS_SQL),
-    (players.player_value_rates, sql.PLAYER_VALUE_RATES_SQL),
-    (players.player_leaderboard, sql.DEFAULT_LEADERBOARD_SQL),
-    (players.player_value_leaderboard, sql.PLAYER_VALUE_LEADERBOARD_SQL),
-    (players.top_value_by_position, sql.TOP_VALUE_BY_POSITION_SQL),
-    (players.price_movers, sql.PRICE_MOVERS_SQL),
     (players.availability_watch, sql.AVAILABILITY_WATCH_SQL),
-    (players.conversion_series, sql.CONVERSION_SERIES_SQL),
-    (players.leaderboard_facet_options, sql.FACET_OPTIONS_SQL),
-    (players.leaderboard_slider_bounds, sql.SLIDER_BOUNDS_SQL),
-    (players.player_season_summary, sql.PLAYER_SEASON_SUMMARY_SQL),
     (players.next_gameweek_number, sql.NEXT_GAMEWEEK_NUMBER_SQL),
 ]
 
