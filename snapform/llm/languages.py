@@ -149,7 +149,7 @@ def _run_counts(batches):
         own: dict[str, list[np.ndarray]] = {}
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"], strict=True):
             own.setdefault(lang, []).extend(runs(text.as_py()))
-        for lang, parts in own.items():
+        for lang, parts in ((lang, parts) for lang, parts in own.items() if parts):
             keys, n = np.unique(np.concatenate(parts), return_counts=True)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([lang] * len(keys)), pa.array(keys.view(np.int64)), pa.array(n)], ["lang", "run", "n"]
