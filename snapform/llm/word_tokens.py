@@ -17,7 +17,7 @@ class WordEncoder:
     merge, so a text's ids are those of its words in order. Ids are kept as the bytes of
     little-endian unsigned 32-bit numbers."""
 
-    MOST_WORDS = 1_200_000
+    MOST_WORDS = 600_000
     TEXTS_AT_ONCE = 200
 
     def __init__(self, tokenizer_file: str):
