@@ -15,10 +15,11 @@ def matches(spark):
     rows = [
         (1, "AAA", "BBB", 2, 0), (2, "BBB", "CCC", 1, 1), (3, "CCC", "AAA", None, None), (4, "AAA", "BBB", None, None),
     ]
+    ended = (3, "AAA", "CCC", None, None)  # without a score: neither played nor to come
     return spark.createDataFrame(
-        [(*S, "9.5", gw, h, a, hs, as_) for gw, h, a, hs, as_ in rows],
+        [(*S, "9.5", *r, "TIMED" if r[3] is None else "FINISHED") for r in rows] + [(*S, "9.5", *ended, "FINISHED")],
         "competition string, season_year int, load_id string, matchday int, home_team_tla string, "
-        "away_team_tla string, home_score_full_time int, away_score_full_time int",
+        "away_team_tla string, home_score_full_time int, away_score_full_time int, status string",
     )
 
 
