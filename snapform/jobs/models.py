@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapform.plans import outlook
+from snapform import SCOPE
+from snapform.plans import histories, outlook
 from snapform.plans import teams as team_plans
 from snapform.plans.models import Models
 from snapform.sources.sinks import materialize_table, warehouse_root
@@ -13,9 +14,10 @@ from snapform.sources.tables import RawTables
 
 def build_gameweek_calendar(spark: SparkSession, raw_dir: str, warehouse: str | None = None) -> DataFrame:
     """Pick, per gameweek ever current, the newest load taken while it was current;
-    stored as the staging calendar and read back."""
+    stored in gameweek order as the staging calendar and read back."""
     root = warehouse_root(spark, warehouse, "calendar")
-    return materialize_table(spark, Models(spark, raw_dir).calendar, root, "staging", "gameweeks")
+    calendar = Models(spark, raw_dir).calendar.orderBy(*SCOPE, "gameweek")
+    return materialize_table(spark, calendar, root, "staging", "gameweeks")
 
 
 def stage_player_snapshots(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -114,6 +116,11 @@ def player_gameweek_wide(spark: SparkSession, raw_dir: str) -> DataFrame:
     return Models(spark, raw_dir).wide
 
 
+def team_strength_drift(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Changes of each team's strength ratings from load to load."""
+    return histories.team_strength_drift(RawTables(spark, raw_dir).team_snapshots)
+
+
 def fixture_difficulty_outlook(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Attack and defence biases per current player from upcoming opponents."""
     raw = RawTables(spark, raw_dir)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapform import SCOPE
 from snapform.operators.snapshots import latest_period_rows
-from snapform.plans import serving
+from snapform.plans import histories, outlook, serving
 from snapform.plans.models import Models
 from snapform.plans.points_model import next_gameweek_points
 from snapform.plans.players import (
@@ -18,6 +18,8 @@ from snapform.plans.players import (
     with_weekly_deltas,
 )
 from snapform.plans.staging import staged_player_gameweeks
+from snapform.sources.sinks import warehouse_root
+from snapform.sources.warehouse import Warehouse
 
 
 def player_weekly_deltas(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -46,14 +48,43 @@ def player_value_rates(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
+def stored_wide_table(spark: SparkSession, raw_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The wide table as the warehouse holds it; built and stored first where it has none."""
+    wh = Warehouse(spark, warehouse_root(spark, warehouse, "wide"))
+    if wh.complete("core", "obt_player_gameweek_stats"):
+        return wh.read("core", "obt_player_gameweek_stats")
+    return wh.write_table(Models(spark, raw_dir).wide, "core", "obt_player_gameweek_stats")
+
+
+def player_page_data(spark: SparkSession, raw_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The player page's rows of every gameweek, read from the stored wide table."""
+    return serving.player_page(stored_wide_table(spark, raw_dir, warehouse))
+
+
+def player_state_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Periods in which a player's team, position, price, status and availability held."""
+    return histories.player_state_history(Models(spark, raw_dir).raw.player_snapshots)
+
+
+def player_fixture_outlook_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Outlook biases per player and gameweek beside the points scored afterwards."""
+    m = Models(spark, raw_dir)
+    by_team = outlook.team_outlook_history(m.reconciled_fixtures, m.raw.team_snapshots, m.calendar)
+    return outlook.player_outlook_history(filled_metric_base(m.staged_gameweeks), m.teams, by_team)
+
+
 def player_leaderboard(
     spark: SparkSession,
     raw_dir: str,
     selections: Mapping[str, Sequence | None] | None = None,
     ranges: Mapping[str, tuple[float, float] | None] | None = None,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Latest-gameweek players filtered by position, player and team choices and
-    twelve metric ranges, sorted by position then points per cost per gameweek."""
+    twelve metric ranges, sorted by position then points per cost per gameweek. With a
+    warehouse, the rows come from its stored wide table."""
+    if warehouse:
+        return serving.leaderboard(stored_wide_table(spark, raw_dir, warehouse), selections, ranges)
     m = Models(spark, raw_dir)
     return serving.leaderboard(m.wide, selections, ranges, periods=m.player_gameweeks)
 

@@ -55,13 +55,3 @@ def column_ranges(df: DataFrame, cols: Sequence[str], group: Sequence[str] = SCO
         ]
     )
     return wide.select(*group, F.inline(pairs))
-
-
-def facet_options(df: DataFrame, facet: str, label: Column, key: Column, group: Sequence[str] = SCOPE) -> DataFrame:
-    """Distinct (label, key) pairs of one facet; NULL labels are dropped. A label
-    with two keys appears twice."""
-    return (
-        df.select(*group, F.lit(facet).alias("facet"), label.alias("label"), key.cast("bigint").alias("sort_key"))
-        .where(F.col("label").isNotNull())
-        .distinct()
-    )

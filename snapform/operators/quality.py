@@ -12,11 +12,6 @@ from pyspark.sql import functions as F
 DECIMAL_TEXT = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
-def duplicate_keys(df: DataFrame, keys: Sequence[str], name: str = "rows") -> DataFrame:
-    """Keys held by more than one row, with their row count."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name)).where(F.col(name) > 1)
-
-
 def non_decimal_values(df: DataFrame, cols: Sequence[str], carry: Sequence[Column]) -> DataFrame:
     """One row per (row, column) whose non-null text is not a plain decimal number,
     in long form (carry..., column_name, value)."""

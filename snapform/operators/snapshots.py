@@ -11,6 +11,12 @@ from snapform import SCOPE
 from snapform.functions.numeric import load_order
 
 
+def _prunes_loads(chosen: DataFrame, load: str) -> DataFrame:
+    """The comparison keeps every load. Spark passes the loads of a joined table on to a
+    log's scan, so that it reads their folders alone, only if that table is filtered."""
+    return chosen.where(F.col(load) >= F.lit(""))
+
+
 def chosen_loads(
     calendar_rows: DataFrame,
     period: str = "id",
@@ -25,11 +31,12 @@ def chosen_loads(
     A grouped max with map-side partial aggregation: the output is bounded by
     scopes x periods, whatever the number of loads.
     """
-    return (
+    chosen = (
         calendar_rows.where(F.col(flag))
         .groupBy(*scope, F.col(period).alias(period_name))
         .agg(F.max_by(F.col(load), load_order(F.col(load))).alias(load))
     )
+    return _prunes_loads(chosen, load)
 
 
 def keep_chosen_loads(
@@ -45,7 +52,7 @@ def newest_load_rows(df: DataFrame, load: str = "load_id", scope: Sequence[str]
     """All rows of each scope's newest load. Not newest per key: an entity missing
     from the newest load disappears."""
     newest = df.groupBy(*scope).agg(F.max(load_order(F.col(load)))["t"].alias(load))
-    return df.join(newest, [*scope, load], "left_semi")
+    return df.join(_prunes_loads(newest, load), [*scope, load], "left_semi")
 
 
 def latest_period_rows(

@@ -86,21 +86,3 @@ class Models:
         from snapform.plans.serving import player_gameweek_wide
 
         return player_gameweek_wide(self.player_metrics, self.team_form)
-
-    def layers(self) -> list[tuple[str, str, DataFrame]]:
-        """The thirteen model tables as (layer, table name, plan), in dependency order."""
-        return [
-            ("staging", "gameweeks", self.calendar),
-            ("staging", "player_gameweek_stats", self.staged_players),
-            ("staging", "teams", self.teams),
-            ("staging", "positions", self.positions),
-            ("staging", "fixtures", self.fixtures),
-            ("staging", "standings", self.standings),
-            ("intermediate", "fixtures", self.reconciled_fixtures),
-            ("intermediate", "standings", self.reconciled_standings),
-            ("intermediate", "team_fixtures", self.team_form),
-            ("intermediate", "player_gameweek_stats", self.player_metrics),
-            ("core", "fct_fixtures", self.fixture_form),
-            ("core", "fct_standings", self.league_table),
-            ("core", "obt_player_gameweek_stats", self.wide),
-        ]

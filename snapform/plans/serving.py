@@ -59,6 +59,20 @@ def player_gameweek_wide(metrics: DataFrame, team_form: DataFrame) -> DataFrame:
     return out.select(*SCOPE, *METRIC_COLUMNS, *OWN_FORM_COLUMNS, *OPPONENT_FORM_COLUMNS)
 
 
+def player_page(wide: DataFrame) -> DataFrame:
+    """All gameweeks of the wide table as the player page shows them: with a label per
+    player and icons in place of their codes."""
+    metrics = [c for c in METRIC_COLUMNS if c not in ("player_id", "gameweek")]
+    shown = wide.withColumns(
+        {
+            "player_team": entity_label(F.col("player"), F.col("team")),
+            "form_icons": expand_icon_codes(F.col("form_icons")),
+            "next_fixture_form_icons": expand_icon_codes(F.col("next_fixture_form_icons")),
+        }
+    )
+    return shown.select(*SCOPE, "player_id", "gameweek", *metrics, *OWN_FORM_COLUMNS, *OPPONENT_FORM_COLUMNS, "player_team")
+
+
 def leaderboard(
     wide: DataFrame,
     selections: Mapping[str, Sequence | None] | None = None,

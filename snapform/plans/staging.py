@@ -99,10 +99,23 @@ def staged_player_gameweeks(player_snapshots: DataFrame, calendar: DataFrame, ca
     return deduped.select(*cast_rename(deduped, keep=(*SCOPE, "load_id", "gameweek", *carry)))
 
 
+# The strength ratings of a team, by their staged names.
+TEAM_RATINGS = (
+    "team_strength_home_attack", "team_strength_home_defence",
+    "team_strength_away_attack", "team_strength_away_defence",
+)
+
+
 def stage_teams(team_snapshots: DataFrame) -> DataFrame:
     """Newest team dimension per scope: id, code and four strength ratings."""
-    return newest_load_rows(team_snapshots).select(
+    return typed_teams(newest_load_rows(team_snapshots))
+
+
+def typed_teams(rows: DataFrame, *keep: str) -> DataFrame:
+    """Team rows with typed ids, codes and ratings, and the columns to keep."""
+    return rows.select(
         *SCOPE,
+        *keep,
         F.col("id").cast("int").alias("team_id"),
         F.col("short_name").alias("team_abbreviation"),
         F.col("strength_attack_home").cast("int").alias("team_strength_home_attack"),

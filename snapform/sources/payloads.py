@@ -154,9 +154,10 @@ def newest_document_per_scope(docs: DataFrame, scope: Sequence[str] = SCOPE) ->
 
 
 def newest_document_per_load(docs: DataFrame) -> DataFrame:
-    """One valid object document per load id: the latest landed (greatest payload id)."""
+    """One valid object document per load id: the last one fetched (greatest payload
+    id on a tie)."""
     valid = docs.where(F.col("is_object"))
-    pick = F.max_by(F.struct(*[c for c in valid.columns if c != "load_id"]), F.col("payload_id"))
+    pick = F.max_by(F.struct(*[c for c in valid.columns if c != "load_id"]), F.struct("fetched_at", "payload_id"))
     return valid.groupBy("load_id").agg(pick.alias("d")).select("load_id", "d.*")
 
 
@@ -288,43 +289,6 @@ def schema_drift(items: DataFrame) -> DataFrame:
     )
 
 
-def merged_field_types(items: DataFrame) -> DataFrame:
-    """Per routed table and top-level field, the one type that holds every value
-    seen across loads (`schema_of_variant_agg` widens, e.g. BIGINT and
-    DECIMAL(2,1) to DECIMAL(20,1)); a field absent from some items is kept.
-    `items` carries table_name and the item as VARIANT `v`. The aggregation is
-    partial per task; the result has one row per table and field."""
-    spark = items.sparkSession
-    objects = items.where(F.schema_of_variant(F.col("v")).startswith("OBJECT"))
-    fields = objects.lateralJoin(spark.tvf.variant_explode(F.col("v").outer())).select(
-        "table_name", F.col("key").alias("field"), F.col("value")
-    )
-    return fields.groupBy("table_name", "field").agg(F.schema_of_variant_agg("value").alias("data_type"))
-
-
-def evolve_schema(items: DataFrame, carry: Sequence[str] = ()) -> dict[str, DataFrame]:
-    """One typed DataFrame per routed table under the merged schema of all its
-    items: scalar fields are cast to their merged type (a value that does not fit
-    becomes NULL), nested objects and arrays stay VARIANT, and a field that an
-    item lacks is NULL. Only the field list (table, field, type) reaches the
-    driver; the rows stay distributed."""
-    fields = merged_field_types(items).orderBy("table_name", "field").collect()
-    out: dict[str, DataFrame] = {}
-    for table in dict.fromkeys(r["table_name"] for r in fields):
-        cols = []
-        for r in (r for r in fields if r["table_name"] == table):
-            path = "$['" + r["field"].replace("'", "\\'") + "']"
-            dtype = r["data_type"]
-            if dtype.startswith(("OBJECT", "ARRAY")):
-                cols.append(F.variant_get(F.col("v"), path, "variant").alias(r["field"]))
-            elif dtype == "VOID":
-                cols.append(F.lit(None).cast("string").alias(r["field"]))
-            else:
-                cols.append(F.try_variant_get(F.col("v"), path, dtype.lower()).alias(r["field"]))
-        out[table] = items.where(F.col("table_name") == F.lit(table)).select(*carry, *cols)
-    return out
-
-
 def normalize_items(items: DataFrame) -> DataFrame:
     """Flatten routed items into long-form normalised tables.
 
@@ -384,9 +348,3 @@ def normalize_items(items: DataFrame) -> DataFrame:
     for o in outputs[1:]:
         out = out.unionByName(o)
     return out
-
-
-def read_landed(spark: SparkSession, raw_dir: str) -> DataFrame:
-    from snapform.sources.tables import RawTables
-
-    return RawTables(spark, raw_dir).landed_payloads

@@ -1,18 +1,8 @@
-"""Table writers for a Parquet warehouse laid out as `<root>/<layer>/<table>`.
-
-There is no table format here, so the rules that keep writes safe are explicit:
-snapshot logs overwrite only the partitions of the loads being written
-(dynamic partition overwrite, so a retried load replaces itself); the ledger
-row of a load is appended only after its data; and a model is never written
-over a path that the same plan reads.
-"""
+"""Where a job keeps its tables, and model tables written and read back."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from snapform.session import fresh_dir
 
@@ -31,56 +21,3 @@ def materialize_table(spark: SparkSession, df: DataFrame, root: str, layer: str,
     path = table_location(root, layer, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
-
-
-def read_table(spark: SparkSession, root: str, layer: str, name: str, schema=None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table_location(root, layer, name))
-
-
-def append_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
-    """Write rows partitioned by the given columns, replacing only the partitions
-    present in `df`. Rerunning the same load rewrites it instead of duplicating it,
-    and partitions absent from this run keep their rows."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
-
-
-def replace_scopes(df: DataFrame, path: str, scope: Sequence[str]) -> None:
-    """Replace the rows of the scopes present in `df`, leaving other scopes alone."""
-    append_partitions(df, path, scope)
-
-
-def append_ledger(
-    spark: SparkSession,
-    loads: DataFrame,
-    path: str,
-    schema_name: str,
-) -> None:
-    """Record completed loads: one ledger row per (scope, load_id) of `loads`, with
-    its row count. Called only after the load's data is written. Rows of loads
-    already in the ledger are replaced, not repeated."""
-    rows = loads.select(
-        "load_id",
-        F.lit(schema_name).alias("schema_name"),
-        F.lit(0).alias("status"),
-        F.current_timestamp().alias("inserted_at"),
-        *[c for c in ("competition", "season_year", "rows") if c in loads.columns],
-    )
-    append_partitions(rows, path, ["schema_name", "load_id"])
-
-
-def ledger_loads(spark: SparkSession, path: str) -> DataFrame | None:
-    """Completed loads recorded in a ledger folder, or None when there is none yet."""
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:  # the first run has no ledger yet
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise

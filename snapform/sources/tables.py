@@ -39,6 +39,16 @@ def stream_path(root: str, name: str) -> str:
     return f"{path}*" if path.endswith(".parquet") else path
 
 
+def read_with_text_loads(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table whose `load_id` is text even where it partitions the folder and
+    looks like a number."""
+    found = spark.read.parquet(path)
+    if "load_id" not in found.columns or found.schema["load_id"].dataType == StringType():
+        return found
+    fields = [StructField(f.name, StringType()) if f.name == "load_id" else f for f in found.schema]
+    return spark.read.schema(StructType(fields)).parquet(path)
+
+
 class RawTables:
     """Lazy access to the raw tables of one warehouse folder."""
 
@@ -47,14 +57,7 @@ class RawTables:
         self.root = root
 
     def read(self, name: str) -> DataFrame:
-        """The table; `load_id` is text even where it partitions the folder and looks
-        like a number."""
-        path = table_path(self.root, name)
-        found = self.spark.read.parquet(path)
-        if "load_id" not in found.columns or found.schema["load_id"].dataType == StringType():
-            return found
-        fields = [StructField(f.name, StringType()) if f.name == "load_id" else f for f in found.schema]
-        return self.spark.read.schema(StructType(fields)).parquet(path)
+        return read_with_text_loads(self.spark, table_path(self.root, name))
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in RAW_TABLES:

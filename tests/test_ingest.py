@@ -185,30 +185,3 @@ def test_normalize_nested_items_round_trip(spark):
     assert by_table["elements__nums"] == {(0, "value", "3"), (1, "value", "4")}
     parents = {r.row_id for r in rows if r.table_name == "elements"}
     assert {r.parent_row_id for r in rows if r.table_name != "elements"} == parents
-
-
-def test_evolve_schema_unions_fields_and_widens_types(spark):
-    from snapform.sources.payloads import evolve_schema, merged_field_types
-
-    # made-up items of two loads: a field appears in the later load only, an
-    # integer field holds a decimal later, and one item is not an object
-    rows = [
-        ("1", "elements", '{"id": 1, "form": 2, "name": "A"}'),
-        ("2", "elements", '{"id": 2, "form": 2.5, "name": "B", "news": {"text": "x"}}'),
-        ("2", "elements", '[1, 2]'),
-        ("2", "teams", '{"id": 9, "code": null}'),
-    ]
-    items = spark.createDataFrame(rows, "load_id string, table_name string, item string").withColumn(
-        "v", F.parse_json("item")
-    )
-    types = {(r[0], r[1]): r[2] for r in merged_field_types(items).collect()}
-    assert types[("elements", "form")].startswith("DECIMAL")
-    assert types[("elements", "id")] == "BIGINT"
-    assert set(k[1] for k in types if k[0] == "elements") == {"id", "form", "name", "news"}
-    tables = evolve_schema(items, carry=("load_id",))
-    got = sorted(tables["elements"].select("load_id", "id", F.col("form").cast("double"), "name").collect(),
-                 key=lambda r: (r[0], str(r[1])))
-    assert [tuple(r) for r in got] == [("1", 1, 2.0, "A"), ("2", 2, 2.5, "B"), ("2", None, None, None)]
-    news = tables["elements"].where(F.col("id") == 2).select(F.variant_get("news", "$.text", "string")).collect()
-    assert news[0][0] == "x"
-    assert tables["teams"].select("id", "code").collect()[0] == (9, None)

@@ -8,8 +8,9 @@ import io
 import pytest
 
 from snapform.jobs import audits, models, players
-from snapform.plans.staging import gameweek_calendar
+from snapform.plans.staging import gameweek_calendar, staged_player_gameweeks
 from snapform.sources.tables import RawTables
+from tests.compare import assert_same_rows, rows_of_spark
 
 
 def plan_of(df) -> str:
@@ -61,3 +62,16 @@ def test_calendar_aggregates_partially_before_shuffle(spark, sf0001):
     assert "partial_max_by" in plan
     scan = [s for s in scans(plan) if "gameweek_snapshots" in s][0]
     assert "is_current" in scan and "deadline_time" not in scan[scan.index("ReadSchema"):]
+
+
+def test_partitioned_log_reads_only_the_chosen_loads(spark, sf0001, tmp_path):
+    """A log in folders per load gives the rows of the single file, and the scan takes the
+    chosen loads as a partition filter."""
+    raw = RawTables(spark, sf0001)
+    calendar = gameweek_calendar(raw.gameweek_snapshots)
+    loads = [r.load_id for r in calendar.orderBy("load_id").limit(3).collect()]
+    rows = raw.player_snapshots.where(raw.player_snapshots.load_id.isin(loads))
+    rows.write.partitionBy("load_id").parquet(f"{tmp_path}/player_snapshots")
+    found = staged_player_gameweeks(RawTables(spark, str(tmp_path)).player_snapshots, calendar)
+    assert all("dynamicpruning" in s for s in scans(plan_of(found)) if "player_snapshots" in s)
+    assert_same_rows(rows_of_spark(found, found.columns), rows_of_spark(staged_player_gameweeks(rows, calendar), found.columns))

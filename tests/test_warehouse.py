@@ -11,7 +11,8 @@ from snapform import SCOPE
 from snapform.jobs import models, warehouse
 from snapform.jobs import duckdb_sql as sql
 from snapform.plans import warehouse as plans
-from snapform.sources.tables import RawTables
+from snapform.plans.warehouse import partition_columns
+from snapform.sources.tables import RawTables, read_with_text_loads
 from snapform.sources.warehouse import Warehouse
 from tests.compare import check, duck
 
@@ -104,3 +105,19 @@ def test_refresh_after_partial_load_without_ledger_row(spark, sf0001, scratch):
     wh.write_log(part, "raw", "elements", ["load_id"])
     got = counts(warehouse.refresh_warehouse(spark, sf0001, os.path.join(scratch, "stopped")))
     assert got == want
+
+
+def test_copy_keeps_partitions_load_ids_and_ledger(spark, scratch):
+    source, target = f"{scratch}/from", f"{scratch}/to"
+    rows = spark.createDataFrame([("L", 2024, "1.50", 1), ("L", 2024, "1.50", 2), ("L", 2024, "2.0", 1)],
+                                 "competition string, season_year int, load_id string, id int")
+    wh = Warehouse(spark, source)
+    for _ in range(2):  # a rerun adds nothing
+        wh.write_log(rows, "raw", "elements", ["load_id"])
+        wh.record_loads(rows, "fantasy")
+    copied = warehouse.copy_warehouse(spark, source, target).collect()
+    assert {r.table_name: r.rows for r in copied} == {"elements": 3, "_loads": 2}
+    assert partition_columns(spark, f"{target}/raw/elements") == ["load_id"]
+    found = read_with_text_loads(spark, f"{target}/raw/elements").select(rows.columns)
+    assert sorted(found.collect()) == sorted(rows.collect())
+    assert Warehouse(spark, target).ledger().count() == 2
