@@ -6,6 +6,7 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from snapform.jobs import audits, models, players
 from snapform.plans.staging import gameweek_calendar, staged_player_gameweeks
@@ -70,7 +71,7 @@ def test_partitioned_log_reads_only_the_chosen_loads(spark, sf0001, tmp_path):
     raw = RawTables(spark, sf0001)
     calendar = gameweek_calendar(raw.gameweek_snapshots)
     loads = [r.load_id for r in calendar.orderBy("load_id").limit(3).collect()]
-    rows = raw.player_snapshots.where(raw.player_snapshots.load_id.isin(loads))
+    rows = raw.player_snapshots.where(F.col("load_id").isin(loads))
     rows.write.partitionBy("load_id").parquet(f"{tmp_path}/player_snapshots")
     found = staged_player_gameweeks(RawTables(spark, str(tmp_path)).player_snapshots, calendar)
     assert all("dynamicpruning" in s for s in scans(plan_of(found)) if "player_snapshots" in s)
