@@ -40,14 +40,14 @@ LOOKALIKES = dict(zip(
 # Full-width forms of the printable ASCII characters lie at a fixed distance.
 LOOKALIKES |= {chr(c + 0xFEE0): chr(c) for c in range(0x21, 0x7F)}
 
-DIGIT_WORD = "(?:" + "|".join(DIGIT_WORDS) + ")"
+DIGIT_WORD = "(?a:" + "|".join(DIGIT_WORDS) + ")"  # no other letters that fold to ASCII ones, such as \u017f
 BARE_DOT = r"\s+dot\s+"
 MARKED_DOT = r"\s*[\[({<]\s*dot\s*[\])}>]\s*"
 DISGUISE = re.compile(
     rf"(?P<at>\s*[\[({{<]\s*at\s*[\])}}>]\s*|\s+at\s+(?=[a-z0-9-]+(?:{BARE_DOT}|{MARKED_DOT})[a-z0-9]))"
     rf"|(?P<dot>{MARKED_DOT}|(?<=[a-z0-9]){BARE_DOT}(?=[a-z0-9]))"
     rf"|(?P<digits>\b{DIGIT_WORD}(?:[\s-]+{DIGIT_WORD}){{2,}}\b)"
-    rf"|(?P<like>[{''.join(map(re.escape, LOOKALIKES))}])",
+    rf"|(?P<like>(?-i:[{''.join(map(re.escape, LOOKALIKES))}]))",
     re.IGNORECASE,
 )
 LOOKALIKE = re.compile(f"[{''.join(map(re.escape, LOOKALIKES))}]")
