@@ -46,12 +46,16 @@ MARKED_DOT = r"\s*[\[({<]\s*dot\s*[\])}>]\s*"
 DISGUISE = re.compile(
     rf"(?P<at>\s*[\[({{<]\s*at\s*[\])}}>]\s*|\s+at\s+(?=[a-z0-9-]+(?:{BARE_DOT}|{MARKED_DOT})[a-z0-9]))"
     rf"|(?P<dot>{MARKED_DOT}|(?<=[a-z0-9]){BARE_DOT}(?=[a-z0-9]))"
-    rf"|(?P<digits>\b{DIGIT_WORD}(?:[\s-]+{DIGIT_WORD}){{2,}}\b)"
+    rf"|(?P<digits>\b{DIGIT_WORD}(?:[\s-]+{DIGIT_WORD})*\b)"
     rf"|(?P<like>(?-i:[{''.join(map(re.escape, LOOKALIKES))}]))",
     re.IGNORECASE,
 )
 LOOKALIKE = re.compile(f"[{''.join(map(re.escape, LOOKALIKES))}]")
-SPELLED = re.compile(rf"\b{DIGIT_WORD}[\s-]+{DIGIT_WORD}\b")
+# A spelled digit next to another digit, spelled or not.
+SPELLED = re.compile(
+    rf"\b{DIGIT_WORD}\b[\s().-]*(?:[0-9]|{DIGIT_WORD}\b)|[0-9][\s().-]*\b{DIGIT_WORD}\b", re.IGNORECASE
+)
+LONG_RUN = 3
 AT_MARK = re.compile(r"at\s*[\])}>]")
 
 
@@ -81,11 +85,11 @@ def identifiers(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def normalise(text: str) -> tuple[str, list[tuple[int, int, int, int]]]:
-    """The text with disguises undone, and its replaced pieces in order as
+def normalise(text: str, marks: list[re.Match]) -> tuple[str, list[tuple[int, int, int, int]]]:
+    """The text with the disguises `marks` undone, and its replaced pieces in order as
     (start, end) there and (start, end) in the source."""
     out, pieces, at, length = [], [], 0, 0
-    for m in DISGUISE.finditer(text):
+    for m in marks:
         kind = m.lastgroup
         if kind == "digits":
             new = "".join(DIGIT_WORDS[w.lower()] for w in re.findall("[A-Za-z]+", m[0]))
@@ -99,8 +103,26 @@ def normalise(text: str) -> tuple[str, list[tuple[int, int, int, int]]]:
 
 
 def disguised(text: str) -> list[tuple[str, int, int]]:
-    """Source spans of the identifiers that only show once disguises are undone."""
-    plain, pieces = normalise(text)
+    """Source spans of the identifiers that only show once disguises are undone.
+
+    A number word beside an identifier can spoil it, as in "one 4111 one one one
+    ...". So what shows with long runs of spelled digits alone counts too, unless it
+    overlaps what shows with all."""
+    marks = list(DISGUISE.finditer(text))
+    found = revealed(text, marks)
+    long = [m for m in marks if m.lastgroup != "digits" or len(re.findall("[A-Za-z]+", m[0])) >= LONG_RUN]
+    if len(long) < len(marks):
+        ends = {kind: [x[2] for x in found if x[0] == kind] for kind in KINDS}
+        starts = {kind: [x[1] for x in found if x[0] == kind] for kind in KINDS}
+        found += [
+            x for x in revealed(text, long) if bisect_right(ends[x[0]], x[1]) == bisect_right(starts[x[0]], x[2] - 1)
+        ]
+    return found
+
+
+def revealed(text: str, marks: list[re.Match]) -> list[tuple[str, int, int]]:
+    """Source spans of the identifiers that owe something to the disguises `marks`."""
+    plain, pieces = normalise(text, marks)
     if not pieces:
         return []
     starts = [p[0] for p in pieces]
@@ -128,7 +150,7 @@ def may_be_disguised(text: str) -> bool:
         "dot" in low
         or (any(c in low for c in "])}>") and AT_MARK.search(low) is not None)
         or (not text.isascii() and LOOKALIKE.search(text) is not None)
-        or (sum(low.count(w) for w in DIGIT_WORDS) > 2 and SPELLED.search(low) is not None)
+        or SPELLED.search(text) is not None
     )
 
 
