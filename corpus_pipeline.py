@@ -18,16 +18,16 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group, once."""
-    groups = near_duplicates.near_duplicate_groups(docs, shingle_words=3, max_bits=3)
-    kept = docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
-    repeated = groups.groupBy("doc_id").count().where("count > 1")
-    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id"])
+    return near_duplicates.one_of_each_group(docs, shingle_words=3, max_bits=3)
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no passage of a benchmark item."""
-    found = decontamination.find_passages(docs, queries.table(spark, folder, "benchmark"))
-    return docs.join(found.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Documents that hold no passage of a benchmark item. Texts stand for themselves, as
+    ids may repeat or be null."""
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    found = decontamination.find_passages(texts, queries.table(spark, folder, "benchmark"))
+    hit = found.where("n_hit > 0").select(F.col("doc_id").alias("hit"))
+    return docs.join(hit, F.xxhash64(docs["text"]) == hit["hit"], "left_anti").select(*docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -123,6 +123,16 @@ def links_between(prints: DataFrame, max_bits: int, blocks: int = BLOCKS, piece:
     return grouped.select(F.explode(close_links(max_bits)("prints")).alias("link")).select("link.a", "link.b").distinct()
 
 
+def grouped_prints(rows: DataFrame, first: Column, max_bits: int) -> DataFrame:
+    """`print`, `first` (the smallest among its rows) and `component` of every distinct
+    fingerprint `print`; a component is named by one of its fingerprints."""
+    own = rows.groupBy("print").agg(F.min(first).alias("first")).checkpoint()
+    reached = connected_components(links_between(own, max_bits))
+    return own.join(reached.withColumnRenamed("node", "print"), "print", "left").select(
+        "print", "first", F.coalesce("component", "print").alias("component")
+    )
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """`doc_id`, `print` (the fingerprint's bits as a long) and `component_id`, the
     smallest doc_id that can be reached over links, for every row of `docs`.
@@ -130,12 +140,23 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
     Null, empty and wordless texts have fingerprint zero and link like any other.
     Repeated rows give repeated results; an empty table gives an empty result."""
     prints = docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("print")).checkpoint()
-    first = prints.groupBy("print").agg(F.min("doc_id").alias("first")).checkpoint()
-    reached = connected_components(links_between(first, max_bits))
-    groups = first.join(reached.withColumnRenamed("node", "print"), "print", "left").select(
-        "print", "first", F.coalesce("component", "print").alias("component")
-    )
+    groups = grouped_prints(prints, F.col("doc_id"), max_bits)
     smallest = groups.groupBy("component").agg(F.min("first").alias("component_id"))
     return prints.join(groups.join(smallest, "component").select("print", "component_id"), "print").select(
         "doc_id", "print", "component_id"
     )
+
+
+def one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
+    """One row of `docs` from each group of near duplicates: that with the smallest
+    doc_id, where null comes last.
+
+    Rows are told apart by doc_id and text, so an id may repeat or be null."""
+    text_hash = F.xxhash64("text")
+    rows = docs.select("doc_id", text_hash.alias("text_hash"), fingerprint(F.col("text"), shingle_words).alias("print")).checkpoint()
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    chosen = grouped_prints(rows, order, max_bits).groupBy("component").agg(F.min("first").alias("first"))
+    chosen = chosen.select(F.col("first.doc_id").alias("chosen_id"), F.col("first.text_hash").alias("chosen_hash"))
+    kept = docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["chosen_id"]) & (text_hash == chosen["chosen_hash"]), "left_semi")
+    repeated = rows.groupBy("doc_id", "text_hash").count().where("count > 1")
+    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
