@@ -1,11 +1,12 @@
 """Finds credentials in texts and links their parts.
 
 Some parts are telling by themselves: an assignment to a name such as `password`, an
-access key id, a long hexadecimal run. Others are weak: a URL, or a run of mixed
-letters and digits, may be anything. Weak parts are reported only if the parts that
-complete a credential stand nearby in the same scope (a block of text without an empty
-line): a bare secret needs an access identifier, an endpoint needs an identifier and a
-secret. Nearness is an interval join: the parts of each role are kept sorted by
+access key id, a long hexadecimal run. Others are weak: a URL, a user name, or a run of
+mixed letters and digits, may be anything. Weak parts are reported only if the parts that
+complete a credential stand in the same scope (a block of text without an empty line): a
+bare secret needs an identifier, a user name, client id or temporary key id needs a
+secret, an endpoint needs both. The user and password in a URL are such parts. A reach in
+characters can narrow the scope. Nearness is an interval join: the parts of each role are kept sorted by
 position and each weak part looks up its neighbours, so no pairs are formed.
 """
 
@@ -14,6 +15,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_right
 from collections import defaultdict
+from collections.abc import Callable
 from itertools import accumulate
 
 import pyarrow as pa
@@ -23,7 +25,7 @@ from pyspark.sql.functions import arrow_udf
 from snapform.llm.spans import SPAN_TYPE, as_arrow
 
 STRONG_KINDS = ("assign", "access", "hex")
-WEAK_KINDS = ("secret", "endpoint")
+WEAK_KINDS = ("secret", "endpoint", "identity")
 REACH = 300
 
 ASSIGN = re.compile(
@@ -32,12 +34,18 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
-BARE_SECRET = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{32,128}(?![A-Za-z0-9+/_-])")
+BARE_SECRET = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{32,}(?![A-Za-z0-9+/_-])")
 ENDPOINT = re.compile(r"\b[a-z][a-z0-9+]{1,12}://[^\s\"'<>]{4,2000}")
+IDENTITY = re.compile(
+    r"""\bASIA[A-Z0-9]{14,}|(?<![A-Za-z])(?i:client[_-]?id|user(?:[_-]?(?:name|id))?|login|account[_-]?(?:name|id))"""
+    r"""["']?\x20*[:=]\x20*["']?[^\s"'<>,;&]+""",
+    re.ASCII,
+)
+USER_INFO = re.compile(r"""(?<=://)([^\s"'<>/?#:@]+)(?::([^\s"'<>/?#@]+))?@""")
 EMPTY_LINE = re.compile(r"\n[ \t\r]*\n")
 
-ROLES = {"assign": "secret", "hex": "secret", "secret": "secret", "access": "identifier", "endpoint": "endpoint"}
-NEEDS = {"secret": ("identifier",), "endpoint": ("identifier", "secret")}
+ROLES = {"assign": "secret", "hex": "secret", "secret": "secret", "access": "identifier", "identity": "identifier", "endpoint": "endpoint"}
+NEEDS = {"secret": ("identifier",), "endpoint": ("identifier", "secret"), "identity": ("secret",)}
 
 
 def strong_parts(text: str) -> list[tuple[str, int, int]]:
@@ -51,22 +59,46 @@ def strong_parts(text: str) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda x: (x[1], STRONG_KINDS.index(x[0])))
 
 
-def weak_parts(text: str, strong: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
-    """Candidates that overlap no strong part; bare secrets mix cases and digits."""
-    found = [("endpoint", *m.span()) for m in ENDPOINT.finditer(text)]
-    taken = sorted(strong + found, key=lambda x: x[1])
+def clear_of(taken: list[tuple[str, int, int]]) -> Callable[[re.Match], bool]:
+    """Whether a match overlaps none of the parts."""
+    taken = sorted(taken, key=lambda x: x[1])
     starts, ends = [x[1] for x in taken], list(accumulate((x[2] for x in taken), max))
-    for m in BARE_SECRET.finditer(text):
+
+    def clear(m: re.Match) -> bool:
         i = bisect_right(starts, m.end() - 1)
-        free = not i or ends[i - 1] <= m.start()
-        if free and re.search("[a-z]", m[0]) and re.search("[A-Z]", m[0]) and re.search("[0-9]", m[0]):
+        return not i or ends[i - 1] <= m.start()
+
+    return clear
+
+
+def identities(text: str, strong: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
+    """User names, client ids and temporary key ids that overlap no strong part, and the
+    users in URLs with their passwords, which are secrets."""
+    clear, found = clear_of(strong), []
+    if ":" in text or "=" in text or "ASIA" in text:
+        found += [("identity", *m.span()) for m in IDENTITY.finditer(text) if clear(m)]
+    if "://" in text and "@" in text:
+        for m in USER_INFO.finditer(text):
+            found.append(("identity", *m.span(1)))
+            if m[2]:
+                found.append(("secret", *m.span(2)))
+    return found
+
+
+def weak_parts(text: str, known: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
+    """Endpoints, and bare secrets that overlap neither these nor the known parts; bare
+    secrets mix cases and digits."""
+    found = [("endpoint", *m.span()) for m in ENDPOINT.finditer(text)]
+    clear = clear_of(known + found)
+    for m in BARE_SECRET.finditer(text):
+        if clear(m) and re.search("[a-z]", m[0]) and re.search("[A-Z]", m[0]) and re.search("[0-9]", m[0]):
             found.append(("secret", *m.span()))
     return found
 
 
-def linked(text: str, parts: list[tuple[str, int, int]], reach: int) -> list[tuple[str, int, int]]:
-    """Those weak parts that have every role they need within `reach` characters and
-    the same scope."""
+def linked(text: str, parts: list[tuple[str, int, int]], reach: int | None) -> list[tuple[str, int, int]]:
+    """Those weak parts that have every role they need in the same scope, and within
+    `reach` characters if that is given."""
     breaks = [m.start() for m in EMPTY_LINE.finditer(text)]
     index = defaultdict(list)
     for kind, start, end in sorted(parts, key=lambda x: x[1]):
@@ -77,26 +109,30 @@ def linked(text: str, parts: list[tuple[str, int, int]], reach: int) -> list[tup
 
     def near(role: str, start: int, end: int) -> bool:
         starts, ends = lookup.get((bisect_right(breaks, start), role), ((), ()))
+        if reach is None:
+            return len(starts) > 0
         i = bisect_right(starts, end + reach)
         return i > 0 and ends[i - 1] >= start - reach
 
     return [x for x in parts if x[0] in WEAK_KINDS and all(near(role, x[1], x[2]) for role in NEEDS[x[0]])]
 
 
-def find_in_text(text: str | None, reach: int = REACH) -> list[tuple[str, int, int]]:
+def find_in_text(text: str | None, reach: int | None = REACH) -> list[tuple[str, int, int]]:
     """All reported spans of one text, by start and then kind (strong kinds first)."""
     if not text:
         return []
     strong = strong_parts(text)
-    if not any(x[0] == "access" for x in strong):
-        return strong  # every weak part needs an identifier
-    weak = linked(text, strong + weak_parts(text, strong), reach)
+    known = strong + identities(text, strong)
+    if not any(ROLES[x[0]] == "identifier" for x in known):
+        return strong  # every weak part needs an identifier, or is one
+    weak = linked(text, known + weak_parts(text, known), reach)
     order = STRONG_KINDS + WEAK_KINDS
     return sorted(strong + weak, key=lambda x: (x[1], order.index(x[0])))
 
 
-def find_credentials(text: Column, reach: int = REACH) -> Column:
-    """Spans of credentials in a text column; empty for a null or empty text."""
+def find_credentials(text: Column, reach: int | None = None) -> Column:
+    """Spans of credentials in a text column; empty for a null or empty text. Their parts
+    are linked over the whole scope unless a reach is given."""
 
     @arrow_udf(SPAN_TYPE)
     def found(texts: pa.Array) -> pa.Array:
