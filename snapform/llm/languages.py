@@ -21,6 +21,7 @@ from pyspark.sql.types import BooleanType, DoubleType, StringType, StructType
 ORDER = 4
 BITS = 16
 UNKNOWN = "und"
+TYPICAL = 0.99
 CHARS_AT_ONCE = 1 << 19
 LETTER_SHAPES = 1 << BITS
 
@@ -191,17 +192,27 @@ def train(labelled: DataFrame, texts_per_language: int = 3000, calibration_texts
     held = chosen.where(~counted & F.col("lang").isin(languages)).select("lang", measured("text", "lang").alias("m"))
     held = held.select("lang", "m.*").toPandas()
     held = held[held["n"] > 0]
-    for i, lang in enumerate(languages):
-        own = held[held["lang"] == lang]
-        if len(own):
-            models.centre[i] = np.average(own["entropy"], weights=own["n"])
-            over = (own["entropy"] - models.centre[i]) * np.sqrt(own["n"])
-            models.limit[i] = 2 * max(over.max(), 1.0)
-        else:
-            models.limit[i] = np.inf
+    set_limits(models, np.array([languages.index(x) for x in held["lang"]], np.int64), held["entropy"].to_numpy(), held["n"].to_numpy())
     return models
 
 
+def set_limits(models: LanguageModels, lang: np.ndarray, entropy: np.ndarray, n: np.ndarray) -> None:
+    """Sets the rejection by the languages, cross-entropies and lengths of the calibration
+    texts. A hundredth of these, or a single one, may have a wrong label: the centre is a
+    median, the limit twice a high quantile. As few texts give an unsteady quantile, no
+    limit is below that of all languages together."""
+    typical = lambda over: float(np.quantile(over, TYPICAL, method="lower"))
+    over, own = np.zeros(len(n)), [lang == i for i in range(len(models.languages))]
+    for i, rows in enumerate(own):
+        if rows.any():
+            order = np.argsort(entropy[rows])
+            mass = n[rows][order].cumsum()
+            models.centre[i] = entropy[rows][order][np.searchsorted(mass, mass[-1] / 2)]
+            over[rows] = (entropy[rows] - models.centre[i]) * np.sqrt(n[rows])
+    for i, rows in enumerate(own):
+        models.limit[i] = 2 * max(typical(over[rows]), typical(over), 1.0) if rows.any() else np.inf
+
+
 def identify(text: Column, models: LanguageModels) -> Column:
     """`lang`, `score` (0 to 1), `entropy` and `rejected` of a text column.
 
