@@ -44,6 +44,23 @@ def item_windows(items: DataFrame, window: int = WINDOW) -> DataFrame:
     )
 
 
+def window_hits(texts: DataFrame, own: DataFrame, size: int, small: bool) -> DataFrame:
+    """The windows of `texts` that equal an item window of so many words in `own`.
+
+    Small item tables are broadcast, and only hits look at their words. Otherwise windows
+    are shuffled, each with its own words and never with those of the whole text."""
+    found = texts.select("doc_id", "text_hash", "words", F.posexplode(windows(F.col("words"), size)).alias("at", "hash"))
+    words = F.slice("words", F.col("at") + 1, size)
+    own = own.where(F.col("size") == size)
+    if small:
+        own = F.broadcast(own)
+    else:
+        found, words = found.withColumn("words", words), F.col("words")
+    return found.join(own, "hash").where(words == F.col("item_words")).select(
+        "doc_id", "text_hash", "at", "size", "hash", "item_words"
+    )
+
+
 def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
     """`doc_id` of every row of `docs` with `n_words`, `n_hit` (words inside any item window),
     `item_ids` (sorted as strings) and `spans` (first word and end of each hit passage).
@@ -52,18 +69,11 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
     result. Null texts have no words; without items nothing is hit."""
     own = item_windows(items, window).checkpoint()
     distinct = own.select("size", "hash", "item_words").distinct()
-    if own.count() <= MOST_BROADCAST:
-        distinct = F.broadcast(distinct)
+    small = own.count() <= MOST_BROADCAST
     sizes = [r["size"] for r in own.select("size").distinct().collect()]  # `window` values at most
 
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words_of(F.col("text")).alias("words"))
-    looked_up = [
-        texts.select("doc_id", "text_hash", "words", F.posexplode(windows(F.col("words"), size)).alias("at", "hash"))
-        .join(distinct.where(F.col("size") == size), "hash")
-        .where(F.slice("words", F.col("at") + 1, size) == F.col("item_words"))
-        .select("doc_id", "text_hash", "at", "size", "hash", "item_words")
-        for size in sizes
-    ]
+    looked_up = [window_hits(texts, distinct, size, small) for size in sizes]
     result = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.size(words_of(F.col("text"))).cast("long").alias("n_words"))
     if not looked_up:
         none = {"n_hit": F.lit(0).cast("long"), "item_ids": F.array().cast("array<string>"),
