@@ -1,6 +1,5 @@
-"""Corpus queries over the tables `documents`, `benchmark` and `pages` of a folder.
-
-Each takes (spark, folder) and returns one row per document, piece or page."""
+"""Corpus queries over the tables `documents`, `benchmark`, `pages`, `labels` and
+`embeddings` of a folder. Each takes (spark, folder) and works on whole tables."""
 
 from __future__ import annotations
 
@@ -10,10 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapform.llm import (
+    clustering,
     credentials,
     decontamination,
+    filter_audit,
     languages,
     near_duplicates,
+    neighbours,
     packing,
     personal_data,
     quality,
@@ -111,3 +113,28 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     bits at most, directly or over others."""
     groups = near_duplicates.near_duplicate_groups(table(spark, folder, "documents"), shingle_words=3, max_bits=3)
     return groups.select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def clustered_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every embedding with its squared distance to the centroid, and how far the
+    vectors of the cluster and of all clusters lie from theirs."""
+    found = clustering.cluster_vectors(table(spark, folder, "embeddings"), "vec_id", "embedding")
+    inertia = F.sum(F.col("distance").cast("decimal(38,0)"))
+    own = found.groupBy("cluster").agg(inertia.alias("own")).checkpoint()  # one row per cluster
+    total = own.agg(F.sum("own")).first()[0]
+    joined = found.join(F.broadcast(own), "cluster")
+    return joined.select(
+        F.col("id").alias("vec_id"), "cluster", "distance", F.col("own").cast("long").alias("cluster_inertia"),
+        F.lit(total).cast("long").alias("inertia"), F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"),
+    )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove in each of their 120 orders, by source."""
+    return filter_audit.audit_filters(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one, with slightly relaxed bounds."""
+    vectors = table(spark, folder, "embeddings")
+    return neighbours.nearest_vectors(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10, factor=1.5)
