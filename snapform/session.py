@@ -19,6 +19,8 @@ RUNTIME_SETTINGS = {
     # is a distributed job of at most 256 tasks.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "256",
+    # Rows go to Python functions in batches of at most so many bytes, however long they are.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 
