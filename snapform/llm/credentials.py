@@ -35,7 +35,8 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 BARE_SECRET = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{32,}(?![A-Za-z0-9+/_-])")
-ENDPOINT = re.compile(r"\b[a-z][a-z0-9+]{1,12}://[^\s\"'<>]{4,2000}")
+ENDPOINT = re.compile(r"(?<![A-Za-z0-9_+])[a-z][a-z0-9+]+://[^\s\"'<>]{4,}")
+PLAIN_NAME = re.compile(r"[A-Z]?[a-z]*(?:[._-][A-Za-z]?[a-z]*)*[0-9.]*")
 IDENTITY = re.compile(
     r"""\bASIA[A-Z0-9]{14,}|(?<![A-Za-z])(?i:client[_-]?id|user(?:[_-]?(?:name|id))?|login|account[_-]?(?:name|id))"""
     r"""["']?\x20*[:=]\x20*["']?[^\s"'<>,;&]+""",
@@ -85,13 +86,19 @@ def identities(text: str, strong: list[tuple[str, int, int]]) -> list[tuple[str,
     return found
 
 
+def is_path(run: str) -> bool:
+    """Whether a run is a file path: at least half of it are plain names between slashes."""
+    names = run.split("/")
+    return len(names) > 2 and 2 * sum(len(x) for x in names if PLAIN_NAME.fullmatch(x)) >= len(run) - len(names) + 1
+
+
 def weak_parts(text: str, known: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
     """Endpoints, and bare secrets that overlap neither these nor the known parts; bare
-    secrets mix cases and digits."""
+    secrets mix cases and digits and are no file paths."""
     found = [("endpoint", *m.span()) for m in ENDPOINT.finditer(text)]
     clear = clear_of(known + found)
     for m in BARE_SECRET.finditer(text):
-        if clear(m) and re.search("[a-z]", m[0]) and re.search("[A-Z]", m[0]) and re.search("[0-9]", m[0]):
+        if clear(m) and re.search("[a-z]", m[0]) and re.search("[A-Z]", m[0]) and re.search("[0-9]", m[0]) and not is_path(m[0]):
             found.append(("secret", *m.span()))
     return found
 

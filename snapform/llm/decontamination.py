@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 WINDOW = 10
 NOT_A_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: Words whose windows are looked up together; a long text is split into such parts.
+PART = 256
 #: Windows of items; more than this are joined by a shuffle in place of a broadcast.
 MOST_BROADCAST = 2_000_000
 
@@ -47,15 +49,20 @@ def item_windows(items: DataFrame, window: int = WINDOW) -> DataFrame:
 def window_hits(texts: DataFrame, own: DataFrame, size: int, small: bool) -> DataFrame:
     """The windows of `texts` that equal an item window of so many words in `own`.
 
-    Small item tables are broadcast, and only hits look at their words. Otherwise windows
-    are shuffled, each with its own words and never with those of the whole text."""
-    found = texts.select("doc_id", "text_hash", "words", F.posexplode(windows(F.col("words"), size)).alias("at", "hash"))
-    words = F.slice("words", F.col("at") + 1, size)
+    Texts go in parts that share `size - 1` words with the next, so that no window takes its
+    whole text along. Small item tables are broadcast, and only hits look at their words.
+    Otherwise windows are shuffled, each with its own words alone."""
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - size, F.lit(0)), F.lit(PART))
+    parts = F.transform(starts, lambda i: F.struct(i.alias("first"), F.slice("words", i + 1, PART + size - 1).alias("own")))
+    parts = texts.select("doc_id", "text_hash", F.explode(parts).alias("part")).select("doc_id", "text_hash", "part.*")
+    found = parts.select("doc_id", "text_hash", "first", "own", F.posexplode(windows(F.col("own"), size)).alias("i", "hash"))
+    found = found.select("doc_id", "text_hash", "own", "i", (F.col("first") + F.col("i")).alias("at"), "hash")
+    words = F.slice("own", F.col("i") + 1, size)
     own = own.where(F.col("size") == size)
     if small:
         own = F.broadcast(own)
     else:
-        found, words = found.withColumn("words", words), F.col("words")
+        found, words = found.select("doc_id", "text_hash", "at", "hash", words.alias("words")), F.col("words")
     return found.join(own, "hash").where(words == F.col("item_words")).select(
         "doc_id", "text_hash", "at", "size", "hash", "item_words"
     )

@@ -41,10 +41,11 @@ LOOKALIKES = dict(zip(
 LOOKALIKES |= {chr(c + 0xFEE0): chr(c) for c in range(0x21, 0x7F)}
 
 DIGIT_WORD = "(?a:" + "|".join(DIGIT_WORDS) + ")"  # no other letters that fold to ASCII ones, such as \u017f
+BLANKS = r"(?:(?<!\s)\s+)?"  # a run is only tried from its start, so long ones take linear time
 BARE_DOT = r"\s+dot\s+"
-MARKED_DOT = r"\s*[\[({<]\s*dot\s*[\])}>]\s*"
+MARKED_DOT = rf"{BLANKS}[\[({{<]\s*dot\s*[\])}}>]\s*"
 DISGUISE = re.compile(
-    rf"(?P<at>\s*[\[({{<]\s*at\s*[\])}}>]\s*|\s+at\s+(?=[a-z0-9-]+(?:{BARE_DOT}|{MARKED_DOT})[a-z0-9]))"
+    rf"(?P<at>{BLANKS}[\[({{<]\s*at\s*[\])}}>]\s*|(?<!\s)\s+at\s+(?=[a-z0-9-]+(?:{BARE_DOT}|{MARKED_DOT})[a-z0-9]))"
     rf"|(?P<dot>{MARKED_DOT}|(?<=[a-z0-9]){BARE_DOT}(?=[a-z0-9]))"
     rf"|(?P<digits>\b{DIGIT_WORD}(?:[\s-]+{DIGIT_WORD})*\b)"
     rf"|(?P<like>(?-i:[{''.join(map(re.escape, LOOKALIKES))}]))",

@@ -23,12 +23,13 @@ from snapform.llm import (
     spans,
     web_archives,
 )
+from snapform.session import tune
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return tune(spark).read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def share_of_ids(parts: int) -> Column:
@@ -59,7 +60,7 @@ def personal_data_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select(
         "doc_id", *(spans.count_kind(F.col("found.plain"), k).alias(f"n_{k}") for k in personal_data.KINDS),
         F.sha2(spans.joined(F.col("found.plain")), 256).alias("base_sha256"),
-        spans.joined(F.col("found.every")).alias("spans"),
+        spans.joined(F.col("found.every")).alias("spans"), F.size("found.every").cast("long").alias("n_found"),
     )
 
 

@@ -73,11 +73,12 @@ def write_archives(pages: DataFrame, folder: str, revisit_from_bytes: int = 0, d
     """Writes a record for every page into packages under a new folder.
 
     Of pages with equal payloads of at least `revisit_from_bytes`, the one with the
-    largest id is stored and the others refer to it. A null html is an empty payload."""
+    largest id is stored and the others refer to it; if none has an id, all are stored. A
+    null html is an empty payload."""
     payload = F.coalesce("html", F.lit(""))
     own = pages.select("page_id", "url", payload.alias("html"), F.sha1(payload).alias("digest"))
     stored = own.where(F.octet_length("html") >= revisit_from_bytes).groupBy("digest").agg(F.max("page_id").alias("stored"))
-    refers = F.when(F.col("stored") != F.col("page_id"), F.col("stored"))
+    refers = F.when(~F.col("stored").eqNullSafe(F.col("page_id")), F.col("stored"))
     joined = own.join(stored, "digest", "left").select("page_id", "url", "html", "digest", refers.alias("refers_to"))
 
     def packages(batches):
@@ -152,42 +153,57 @@ def member_start(file, header: int) -> int:
 
 def index_entries(spark: SparkSession, folder: str) -> DataFrame:
     """`path`, `url`, `offset`, `length` of every record in the packages of a folder, as
-    their indexes have them. Filter it to read only some records."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder).select("path")
+    their indexes have them. Filter it to read only some records.
+
+    A package may come from elsewhere: it can have several indexes (`.cdx`, `.cdxj`) and record
+    files, whose lines name the file they mean, have a time after the URL and numbers as text."""
+    files = spark.read.format("binaryFile").load(folder).select("path")
 
     def entries(batches):
         for batch in batches:
             for path in batch["path"].to_pylist():
                 with open_ranges(path) as file:
                     members = directory(file)
-                    header, size = members[INDEX]
-                    lines = file.read_at(size, member_start(file, header)).decode().splitlines()
-                    first = member_start(file, members[RECORDS][0])
-                found = [(line.partition(" ")[0], json.loads(line.partition(" ")[2])) for line in lines]
+                    lines = [
+                        line for name, (header, size) in members.items() if name.endswith((".cdx", ".cdxj"))
+                        for line in file.read_at(size, member_start(file, header)).decode().splitlines() if "{" in line
+                    ]
+                    starts = {
+                        name.rpartition("/")[2]: member_start(file, header)
+                        for name, (header, _) in members.items() if name.endswith((".warc", ".warc.gz"))
+                    }
+                only = next(iter(starts)) if len(starts) == 1 else None
+                found = [(line.partition(" ")[0], json.loads(line[line.index("{") :])) for line in lines]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([path] * len(found)), pa.array([url for url, _ in found], pa.string()),
-                    pa.array([first + x["offset"] for _, x in found], pa.int64()),
-                    pa.array([x["length"] for _, x in found], pa.int64()),
+                    pa.array([path] * len(found)), pa.array([x.get("url", url) for url, x in found], pa.string()),
+                    pa.array([starts[x.get("filename", only).rpartition("/")[2]] + int(x["offset"]) for _, x in found], pa.int64()),
+                    pa.array([int(x["length"]) for _, x in found], pa.int64()),
                 ], ["path", "url", "offset", "length"])
 
     return files.mapInArrow(entries, ENTRY_SCHEMA)
 
 
 def parse_record(data: bytes) -> dict:
-    """The page, payload and links of one record. A response's digest is taken from its
-    payload and must be the one in its header."""
-    head, _, block = zlib.decompress(data, 31).partition(b"\r\n\r\n")
+    """The page, payload and links of one record. A digest in the header of a response must
+    be that of its payload. Records written elsewhere have no page number."""
+    head, _, block = (zlib.decompress(data, 31) if data[:2] == b"\x1f\x8b" else data).partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     http, _, payload = block[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    size = int(re.search(rb"Content-Length: (\d+)", http)[1])
-    digest, page = fields["WARC-Payload-Digest"].removeprefix("sha1:"), lambda x: int(x) if (x := x[10:-1]) else None
-    response = fields["WARC-Type"] == "response"
-    if response and (len(payload) != size or base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest):
+    told = re.search(rb"(?i)Content-Length: *(\d+)", http)
+    size, response = int(told[1]) if told else len(payload), fields["WARC-Type"] == "response"
+    own = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+    digest = fields.get("WARC-Payload-Digest", own).removeprefix("sha1:")
+    if response and (len(payload) != size or own != digest):
         raise ValueError(f"{fields['WARC-Record-ID']}: the payload does not match its digest")
+
+    def page(name: str | None) -> int | None:
+        found = re.fullmatch(r"<urn:page:(-?\d+)>", name or "")
+        return int(found[1]) if found else None
+
     return {
         "page_id": page(fields["WARC-Record-ID"]), "url": fields.get("WARC-Target-URI"),
         "payload": payload if response else None, "payload_bytes": size, "payload_digest": digest,
-        "record_type": fields["WARC-Type"], "refers_to": None if response else page(fields["WARC-Refers-To"]),
+        "record_type": fields["WARC-Type"], "refers_to": None if response else page(fields.get("WARC-Refers-To")),
     }
 
 
