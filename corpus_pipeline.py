@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapform.llm import credentials, decontamination, languages, near_duplicates, packing, queries, spans
-from snapform.session import fresh_dir
+from snapform.session import fresh_dir, tune
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in one of the labelled languages; texts without letters go too."""
+    tune(spark)  # bounds what later stages send to Python, too
     models = languages.train(docs)
     return docs.where(~languages.identify(F.col("text"), models)["rejected"])
 
