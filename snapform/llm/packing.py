@@ -26,16 +26,17 @@ PIECE_TYPE = ArrayType(
     StructType().add("piece", IntegerType()).add("start", LongType()).add("length", LongType()).add("ids_crc32", LongType())
 )
 PIECES_PER_BUCKET = 20_000
+WORD_BYTES = 96 << 20
 
 
-def cut(text: Column, tokenizer_file: str, capacity: int) -> Column:
+def cut(text: Column, tokenizer_file: str, capacity: int, word_bytes: int) -> Column:
     """Pieces of each text's token ids with the closing id 0, cut every `capacity` ids."""
 
     @arrow_udf(PIECE_TYPE)
     def pieces(texts: pa.Array) -> pa.Array:
         step = 4 * capacity
         out = []
-        for ids in WordEncoder.of(tokenizer_file).encoded(texts.to_pylist()):
+        for ids in WordEncoder.of(tokenizer_file, word_bytes).encoded(texts.to_pylist()):
             ids += b"\0\0\0\0"
             out.append([
                 {"piece": i, "start": i * capacity, "length": len(part) // 4, "ids_crc32": zlib.crc32(part)}
@@ -121,13 +122,16 @@ def places(combinations: list[tuple[list[int], int]]) -> np.ndarray:
     return np.array(sorted(rows), np.int64).reshape(-1, 4)
 
 
-def best_fit_pack(docs: DataFrame, tokenizer_file: str, capacity: int = 2048) -> DataFrame:
+def best_fit_pack(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, word_bytes: int = WORD_BYTES) -> DataFrame:
     """One row per piece of each document: `doc_id`, `piece`, `start`, `length`,
     `ids_crc32`, `sequence_id` and `offset`.
 
+    Each Python worker remembers the ids of words in up to `word_bytes` of memory, also for
+    tasks that follow; more memory saves time.
+
     A null or empty text is one piece that holds the closing id alone. Repeated rows are
     packed as often as they occur; an empty table gives an empty result."""
-    pieces = docs.select("doc_id", F.explode(cut(F.col("text"), tokenizer_file, capacity)).alias("p"))
+    pieces = docs.select("doc_id", F.explode(cut(F.col("text"), tokenizer_file, capacity, word_bytes)).alias("p"))
     pieces = pieces.select("doc_id", "p.*").checkpoint()
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # `capacity` rows at most
     table = places(plan(counts, capacity))

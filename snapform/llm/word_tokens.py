@@ -23,11 +23,11 @@ class WordEncoder:
     bytes. When half of that is full, the words of the half before are dropped, but for those
     that came up again since: they have moved on to the new half."""
 
-    MOST_BYTES = 96 << 20
     ENTRY_BYTES = 100  # of the dictionary itself, for each word
     TEXTS_AT_ONCE = 200
 
-    def __init__(self, tokenizer_file: str):
+    def __init__(self, tokenizer_file: str, most_bytes: int):
+        self.most_bytes = most_bytes
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks fill the cores
         from tokenizers import Tokenizer
 
@@ -51,10 +51,10 @@ class WordEncoder:
         return {w for w in words if w not in self.known}
 
     @staticmethod
-    @lru_cache(maxsize=2)
-    def of(tokenizer_file: str) -> WordEncoder:
-        """One encoder for each Python worker and file."""
-        return WordEncoder(tokenizer_file)
+    @lru_cache(maxsize=1)
+    def of(tokenizer_file: str, most_bytes: int = 96 << 20) -> WordEncoder:
+        """One encoder for each Python worker, kept for the tasks that follow."""
+        return WordEncoder(tokenizer_file, most_bytes)
 
     def encode_words(self, words: list[str]) -> None:
         """Remembers the ids of words of letters alone. Each is one unit to the tokenizer
@@ -88,7 +88,7 @@ class WordEncoder:
     def encoded(self, texts: list[str | None]):
         """The ids of each text in turn; none for a null text."""
         for at in range(0, len(texts), self.TEXTS_AT_ONCE):
-            if 2 * self.bytes > self.MOST_BYTES:
+            if 2 * self.bytes > self.most_bytes:
                 self.before, self.known, self.bytes = self.known, {"": b""}, 0
             split = [t.replace("\n", " ").split(" ") if t else [] for t in texts[at : at + self.TEXTS_AT_ONCE]]
             found = [list(map(self.known.get, words)) for words in split]

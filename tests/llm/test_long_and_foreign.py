@@ -41,13 +41,12 @@ def test_long_endpoints_are_whole_and_paths_no_secrets():
     assert [x[0] for x in credentials.find_in_text(bare, None)] == ["identity", "secret"]
 
 
-def test_remembered_words_stay_within_their_bytes(monkeypatch):
+def test_remembered_words_stay_within_their_bytes():
     file = queries.tokenizer_file()
     texts = [" ".join(f"{'語' * 60}{i}-{j} the house" for j in range(40)) for i in range(600)]
-    whole = list(WordEncoder(file).encoded(texts))
-    monkeypatch.setattr(WordEncoder, "MOST_BYTES", 2 << 20)
-    encoder, most = WordEncoder(file), 0
-    monkeypatch.setattr(encoder, "TEXTS_AT_ONCE", 10)
+    whole = list(WordEncoder(file, 1 << 30).encoded(texts))
+    encoder, most = WordEncoder(file, 2 << 20), 0
+    encoder.TEXTS_AT_ONCE = 10
     for ids, expected in zip(encoder.encoded(texts), whole, strict=True):
         assert ids == expected
         most = max(most, encoder.bytes)
