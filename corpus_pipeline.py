@@ -38,8 +38,9 @@ def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents' token pieces with their places in sequences of 2048 tokens."""
-    return packing.best_fit_pack(docs, queries.tokenizer_file())
+    """The documents' token pieces with their places in sequences of 2048 tokens. Workers
+    serve all stages, so they remember few words."""
+    return packing.best_fit_pack(docs, queries.tokenizer_file(), word_bytes=24 << 20)
 
 
 STAGES = [
