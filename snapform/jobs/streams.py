@@ -3,8 +3,12 @@ landed, and returns the maintained table."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
+from snapform import SCOPE
+from snapform.plans.refreshes import SNAPSHOT_TABLES
 from snapform.sources.sinks import warehouse_root
 from snapform.sources.tables import RawTables, stream_path
 from snapform.sources.warehouse import Warehouse
@@ -44,3 +48,15 @@ def stream_landed_payloads(spark: SparkSession, raw_dir: str, warehouse: str | N
     wh = Warehouse(spark, warehouse_root(spark, warehouse, "bootstrap_stream"))
     docs = _stream(spark, raw_dir, "landed_payloads", source, files_per_trigger)
     return streams.maintain_bootstrap_tables(docs, wh)
+
+
+def stream_player_metrics(spark: SparkSession, raw_dir: str, warehouse: str | None = None,
+                          sources: Mapping[str, str] | None = None, files_per_trigger: int | None = None) -> DataFrame:
+    """Player metrics per gameweek, kept current as snapshot files land; only the
+    competition-seasons that got new rows are computed again. `sources` gives the watched
+    folder of each snapshot table."""
+    wh = Warehouse(spark, warehouse_root(spark, warehouse, "player_metrics_stream"))
+    landing = {name: _stream(spark, raw_dir, name, (sources or {}).get(name), files_per_trigger) for name in SNAPSHOT_TABLES}
+    metrics = streams.maintain_player_metrics(landing, wh)
+    first = [*SCOPE, "player_id", "gameweek"]
+    return metrics.select(*first, *[c for c in metrics.columns if c not in first])

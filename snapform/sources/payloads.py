@@ -154,11 +154,11 @@ def newest_document_per_scope(docs: DataFrame, scope: Sequence[str] = SCOPE) ->
 
 
 def newest_document_per_load(docs: DataFrame) -> DataFrame:
-    """One valid object document per load id: the last one fetched (greatest payload
-    id on a tie)."""
-    valid = docs.where(F.col("is_object"))
-    pick = F.max_by(F.struct(*[c for c in valid.columns if c != "load_id"]), F.struct("fetched_at", "payload_id"))
-    return valid.groupBy("load_id").agg(pick.alias("d")).select("load_id", "d.*")
+    """One valid object document per scope and load id: the last one fetched (greatest
+    payload id on a tie)."""
+    valid, key = docs.where(F.col("is_object")), [*SCOPE, "load_id"]
+    pick = F.max_by(F.struct(*[c for c in valid.columns if c not in key]), F.struct("fetched_at", "payload_id"))
+    return valid.groupBy(*key).agg(pick.alias("d")).select(*key, "d.*")
 
 
 def _required(v: Column, path: str, where: str) -> Column:

@@ -26,9 +26,16 @@ def table_path(root: str, name: str) -> str:
     """Path of a raw table: `<root>/<name>.parquet` if present, else `<root>/<name>`."""
     root = root.rstrip("/")
     single = f"{root}/{name}.parquet"
-    if "://" in root or os.path.exists(single):
-        return single
-    return f"{root}/{name}"
+    return single if _exists(single) else f"{root}/{name}"
+
+
+def _exists(path: str) -> bool:
+    """Whether a file or folder is there, in whatever store the path names."""
+    if "://" not in path:
+        return os.path.exists(path)
+    context = SparkSession.active().sparkContext
+    found = context._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(found.getFileSystem(context._jsc.hadoopConfiguration()).exists(found))
 
 
 def stream_path(root: str, name: str) -> str:

@@ -14,7 +14,9 @@ version is stored once and the current row of a fixture is its newest version.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor, wait
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,8 @@ from pyspark.sql import types as T
 from snapform import SCOPE
 from snapform.functions.numeric import load_order
 
+T_ = TypeVar("T_")
+
 LEDGER_SCHEMA = T.StructType(
     [
         T.StructField("load_id", T.StringType()),
@@ -35,6 +39,17 @@ LEDGER_SCHEMA = T.StructType(
 )
 
 
+def run_concurrently(tasks: Sequence[Callable[[], T_]], workers: int = 4) -> list[T_]:
+    """Run independent Spark actions from a few driver threads so their jobs
+    share the cluster; the first failure is raised once all have stopped."""
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        wait(futures)
+    return [f.result() for f in futures]
+
+
 class Warehouse:
     """Paths and log-table reads and writes under one warehouse root."""
 

@@ -15,7 +15,8 @@ state equals the batch job over the whole input, whatever the arrival order.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,11 @@ from snapform import SCOPE
 from snapform.functions.numeric import load_order
 from snapform.operators.snapshots import chosen_loads
 from snapform.plans import teams as team_plans
+from snapform.plans.models import Models
+from snapform.plans.refreshes import ScopesOf
 from snapform.sources import payloads
+from snapform.sources.scoped_tables import ScopedTable, content_mark
+from snapform.sources.tables import RawTables
 from snapform.sources.warehouse import Warehouse
 
 BatchWriter = Callable[[DataFrame, int], None]
@@ -159,6 +164,48 @@ def maintain_team_form(match_stream: DataFrame, wh: Warehouse) -> DataFrame:
     return wh.read("stream", "team_form").select(*SCOPE, *team_plans.TEAM_FORM_COLUMNS)
 
 
+# -- player metrics ---------------------------------------------------------------
+
+
+class StreamedSnapshots(RawTables):
+    """The snapshot rows that streams have stored. A load may have arrived more than once; of
+    equal rows one is read."""
+
+    def __init__(self, wh: Warehouse, schemas: Mapping[str, T.StructType]):
+        self.spark, self.wh, self.schemas = wh.spark, wh, schemas
+
+    def read(self, name: str) -> DataFrame:
+        rows = self.wh.read_or_empty("stream", name, self.schemas[name])
+        return rows.dropDuplicates([*SCOPE, "load_id", "id"])
+
+
+def maintain_player_metrics(snapshot_streams: Mapping[str, DataFrame], wh: Warehouse) -> DataFrame:
+    """Keep the player metrics current as rows of the four snapshot tables land.
+
+    Each stream stores its rows by scope and batch. Then the scopes that got any since their
+    metrics were written are computed again from all their stored rows, which other scopes'
+    rows are not read for, and replaced one by one. So the streams may be ahead of each other,
+    loads may arrive late, twice or in pieces, and a run that stopped anywhere is caught up
+    with by the next."""
+    schemas = {name: stream.schema for name, stream in snapshot_streams.items()}
+    for name, stream in snapshot_streams.items():
+        def write(batch: DataFrame, batch_id: int, name: str = name) -> None:
+            wh.write_log(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), "stream", name, [*SCOPE, "batch_id"])
+
+        run_available(stream, wh, name, write)
+
+    arrived = [
+        wh.read_or_empty("stream", name, T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())]))
+        .select(*SCOPE, F.lit(name).alias("source"), "batch_id").distinct()
+        for name, schema in schemas.items()
+    ]
+    marks = reduce(DataFrame.unionByName, arrived).groupBy(*SCOPE).agg(content_mark("source", "batch_id").alias("mark"))
+    stored = StreamedSnapshots(wh, schemas)
+    table = ScopedTable(wh, "stream", "player_metrics")
+    table.refresh(marks, lambda scopes: Models(wh.spark, raw=ScopesOf(stored, scopes)).player_metrics)
+    return table.read(Models(wh.spark, raw=stored).player_metrics.schema)
+
+
 # -- bootstrap documents ------------------------------------------------------------
 
 MANIFEST_SCHEMA = T.StructType(
@@ -166,6 +213,7 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("competition", T.StringType()),
         T.StructField("season_year", T.IntegerType()),
         T.StructField("load_id", T.StringType()),
+        T.StructField("fetched_at", T.TimestampType()),
         T.StructField("payload_id", T.LongType()),
         T.StructField("table_name", T.StringType()),
         T.StructField("items", T.LongType()),
@@ -175,15 +223,14 @@ MANIFEST_SCHEMA = T.StructType(
 
 
 def maintain_bootstrap_tables(docs_stream: DataFrame, wh: Warehouse) -> DataFrame:
-    """Route bootstrap documents into item tables as they land.
+    """Route bootstrap documents into item and metadata tables as they land.
 
-    Each batch quarantines invalid bodies and writes the routed items and the
-    per-document item counts of valid ones. A load's table is the one of its
-    latest landed document (greatest payload id), the batch job's rule, picked on
-    read, so neither arrival order nor a repeated delivery changes the result.
+    Each batch quarantines invalid bodies and writes the routed items, the metadata and
+    the per-document item counts of valid ones. A load's table is the one of the last
+    document fetched (greatest payload id on a tie), the batch job's rule, picked on read, so neither arrival order nor a repeated delivery changes the result.
     Returns one row per load and table with its item count.
     """
-    carry = (*SCOPE, "load_id", "payload_id")
+    carry = (*SCOPE, "load_id", "fetched_at", "payload_id")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         docs = payloads.parsed(batch, "bootstrap").persist()
@@ -192,14 +239,16 @@ def maintain_bootstrap_tables(docs_stream: DataFrame, wh: Warehouse) -> DataFram
         wh.write_log(bad.withColumn("batch_id", tag), "quarantine", "bootstrap", ["batch_id"])
         valid = docs.where(F.col("is_object"))
         wh.write_log(payloads.route_arrays(valid, carry).withColumn("batch_id", tag), "stream", "items", ["batch_id"])
+        wh.write_log(payloads.route_metadata(valid, carry).withColumn("batch_id", tag), "stream", "metadata", ["batch_id"])
         wh.write_log(payloads.routed_counts(valid, carry).withColumn("batch_id", tag), "stream", "manifest", ["batch_id"])
         docs.unpersist()
 
     run_available(docs_stream, wh, "bootstrap", write)
     manifest = wh.read_or_empty("stream", "manifest", MANIFEST_SCHEMA)
-    latest = manifest.groupBy("load_id").agg(F.max("payload_id").alias("payload_id"))
+    load = [*SCOPE, "load_id"]
+    latest = manifest.groupBy(*load).agg(F.max_by("payload_id", F.struct("fetched_at", "payload_id")).alias("payload_id"))
     return (
-        manifest.join(latest, ["load_id", "payload_id"], "left_semi")
-        .dropDuplicates(["load_id", "payload_id", "table_name"])
+        manifest.join(latest, [*load, "payload_id"], "left_semi")
+        .dropDuplicates([*load, "payload_id", "table_name"])
         .select(*SCOPE, "load_id", "table_name", "items")
     )
