@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from snapform import SCOPE
-from snapform.plans import histories, outlook
+from snapform.plans import forecast, histories, outlook
 from snapform.plans import teams as team_plans
 from snapform.plans.models import Models
 from snapform.sources.sinks import materialize_table, warehouse_root
@@ -125,3 +125,13 @@ def fixture_difficulty_outlook(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Attack and defence biases per current player from upcoming opponents."""
     raw = RawTables(spark, raw_dir)
     return outlook.fixture_difficulty_outlook(raw.player_snapshots, raw.team_snapshots, raw.fixture_feed)
+
+
+def match_goals_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Expected goals and clean sheets of every match from strengths fitted to the results."""
+    return forecast.match_goals_forecast(RawTables(spark, raw_dir).fixture_feed)
+
+
+def match_change_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How each match was rescheduled and its result corrected, from archived documents."""
+    return histories.match_change_history(RawTables(spark, raw_dir).read("payload_archive"))

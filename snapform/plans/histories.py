@@ -1,5 +1,5 @@
-"""Histories over the whole snapshot log: how teams are re-rated from load to load,
-and the periods in which a player's state stays the same."""
+"""Histories over all loads: how teams are re-rated from load to load, the periods in which a
+player's state stays the same, and how matches were rescheduled and corrected."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from snapform import SCOPE
 from snapform.functions.numeric import load_order
 from snapform.plans.staging import TEAM_RATINGS, typed_teams
+from snapform.sources import payloads
 
 # A player's state: (snapshot column, name, type).
 STATE_FIELDS = (
@@ -72,3 +73,52 @@ def player_state_history(player_snapshots: DataFrame) -> DataFrame:
         (F.max("n") == F.max("n_loads")).alias("is_open"),
     ).select(*SCOPE, "player_id", "first_load_id", "last_load_id", "loads", "team_id", "position_id", "status", "cost",
              "availability_next", "is_open")
+
+
+# A match's state in a document: (name, path, type).
+MATCH_STATE = (
+    ("matchday", "$.matchday", "int"),
+    ("utc_date", "$.utcDate", "string"),
+    ("status", "$.status", "string"),
+    ("home_goals", "$.score.fullTime.home", "int"),
+    ("away_goals", "$.score.fullTime.away", "int"),
+)
+
+
+def match_change_history(archive: DataFrame) -> DataFrame:
+    """One row per match and longest run of a scope's archived match documents that show it in
+    the same state, with marks where it was rescheduled or its result corrected.
+
+    Of several documents of a load the last delivered counts; documents without the match are
+    skipped. Only the matches leave a document, and each match is followed by itself."""
+    docs = payloads.parsed(archive, "matches").select(
+        *SCOPE, "load_id", "fetched_at", F.col("delivery_id").alias("payload_id"), "is_object",
+        payloads.as_array(F.col("doc"), "$.matches").alias("matches"),
+    ).where("matches is not null")
+    shown = payloads.newest_document_per_load(docs).select(*SCOPE, "load_id", F.explode("matches").alias("m"))
+    state = [name for name, _, _ in MATCH_STATE]
+    rows = shown.select(
+        *SCOPE, "load_id", F.variant_get("m", "$.id", "bigint").alias("fixture_id"),
+        *[F.variant_get("m", path, typ).alias(name) for name, path, typ in MATCH_STATE],
+    )
+    match = Window.partitionBy(*SCOPE, "fixture_id")
+    in_order = match.orderBy(load_order(F.col("load_id")))
+    changed = ~F.struct(*state).eqNullSafe(F.lag(F.struct(*state)).over(in_order))
+    runs = rows.withColumn("changed", changed).withColumn(
+        "run", F.count_if("changed").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    ).groupBy(*SCOPE, "fixture_id", "run", *state).agg(
+        F.min_by("load_id", load_order(F.col("load_id"))).alias("first_load_id"),
+        F.max_by("load_id", load_order(F.col("load_id"))).alias("last_load_id"),
+    )
+    before = runs.withColumn("before", F.lag(F.struct(*state)).over(match.orderBy("run")))
+
+    def differs(*names: str):
+        return ~F.struct(*names).eqNullSafe(F.struct(*[F.col("before")[n] for n in names]))
+
+    known = F.col("before").isNotNull()
+    both_finished = F.coalesce((F.col("status") == "FINISHED") & (F.col("before")["status"] == "FINISHED"), F.lit(False))
+    return before.select(
+        *SCOPE, "fixture_id", "first_load_id", "last_load_id", *state,
+        (known & differs("matchday", "utc_date")).alias("rescheduled"),
+        (known & both_finished & differs("home_goals", "away_goals")).alias("result_corrected"),
+    )

@@ -87,7 +87,7 @@ def pre_match_form(sides: DataFrame) -> DataFrame:
 def team_outlook(fixture_feed: DataFrame, team_snapshots: DataFrame) -> DataFrame:
     """(scope, team, next_opponents, matches_ahead, attack_bias, defence_bias)."""
     # A finished match without a score is neither played nor to come.
-    fixture_feed = fixture_feed.where("status <> 'FINISHED' or home_score_full_time is not null")
+    fixture_feed = fixture_feed.where("not status <=> 'FINISHED' or home_score_full_time is not null")
     sides = pre_match_form(team_sides(reconcile_fixture_codes(fixture_feed)))
     teams = stage_teams(team_snapshots)
     means = mean_ratings(teams, *SCOPE)
