@@ -75,9 +75,20 @@ class Lexicon:
     words: int
 
 
+def least_count(counts: DataFrame, most: int) -> int:
+    """The smallest count that at most so many words reach. Counts add up to the number of
+    tokens, so there are few different ones."""
+    sizes = counts.groupBy("n").agg(F.count("*").alias("words")).toPandas().sort_values("n", ascending=False)
+    fits = sizes["n"][sizes["words"].cumsum() <= most]
+    return int(fits.min()) if len(fits) else int(sizes["n"].max()) + 1 if len(sizes) else 1
+
+
 def build_lexicon(counts: DataFrame, frequent: int = FREQUENT_WORDS) -> Lexicon:
+    """The lexicon of the words that occur most, `frequent` at most. Only these reach the
+    driver, whatever the number of partitions."""
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(frequent).toPandas()
+    words = counts.where(F.col("word") != END)
+    top = words.where(F.col("n") >= least_count(words, frequent)).toPandas().sort_values(["n", "word"], ascending=[False, True])
     ends = total[0] and (counts.where(F.col("word") == END).first() or [0, 0])[1]
     n = np.append(top["n"].to_numpy(np.float64), [ends, 0])
     mass = n[:-2].cumsum()
@@ -282,7 +293,8 @@ def score_documents(docs: DataFrame, learn_from: DataFrame) -> DataFrame:
         for at in range(0, len(held), 500):
             rows = []
             for (doc_id, mark, places, others), chance in zip(held[at : at + 500], found[at : at + 500], strict=True):
-                rows.append((doc_id, mark, None, 0, 1, len(places), len(places) - sum(others.values()),
+                # No word begins with a blank, so this key joins nothing and spreads the rows.
+                rows.append((doc_id, mark, b" %d" % mark, 0, 1, len(places), len(places) - sum(others.values()),
                              lex.log_count[places].sum(), chance + lex.log_share[places].sum()))
                 rows += [(doc_id, mark, w, n, 0, 0, 0, 0.0, 0.0) for w, n in others.items()]
             names = [x.split()[0] for x in SCORED.split(", ")]
