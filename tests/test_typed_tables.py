@@ -1,6 +1,7 @@
 """Typed tables of landed documents; the documents are made up for the tests."""
 
 import datetime
+import os
 
 from snapform.sources import payloads, typed_tables
 from snapform.sources.warehouse import Warehouse
@@ -43,3 +44,18 @@ def test_second_delivery_replaces_a_load(spark, tmp_path):
     assert build(spark, root, first, other)[1] == before
     _, after = build(spark, root, ("1.5", '{"teams": [{"id": 1}, {"id": 2, "new": 1}]}'))
     assert after == {("teams", "id"): ("bigint", 3, 3), ("teams", "new"): ("bigint", 3, 1)}
+
+
+def test_new_load_leaves_older_files_alone(spark, tmp_path):
+    def files(table):
+        return {f: os.path.getmtime(f) for d, _, fs in os.walk(tmp_path / "typed" / table) for x in fs if (f := os.path.join(d, x)).endswith(".parquet")}
+
+    build(spark, str(tmp_path), ("1.5", '{"teams": [{"id": 1}], "codes": [1]}'))
+    before, codes = files("teams"), files("codes")
+    _, columns = build(spark, str(tmp_path), ("2.5", '{"teams": [{"id": 2, "new": true}], "codes": [2.5]}'))
+    assert columns[("teams", "new")] == ("boolean", 2, 1) and columns[("codes", "value")] == ("decimal(21,1)", 2, 2)
+    assert before.items() <= files("teams").items() and len(files("teams")) == 2
+    assert not codes.items() <= files("codes").items()  # its type changed
+    after = files("teams")
+    build(spark, str(tmp_path), ("2.5", '{"teams": [{"id": 2, "new": true}], "codes": [2.5]}'))
+    assert files("teams") == after
