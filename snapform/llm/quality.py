@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
+SAMPLE_REPEATS = 50
 
 
 @dataclass(frozen=True)
@@ -99,15 +100,25 @@ def default_rules() -> list[Rule]:
 
 def ordered(rules: list[Rule], sample: DataFrame) -> list[Rule]:
     """The rules by rejected share per second, best first, as measured on a sample that
-    has the columns of `measured`. The order changes the time taken, not the verdicts."""
+    has the columns of `measured`. The order changes the time taken, not the verdicts.
+
+    Each row is judged many times over, and the time of a test that costs nothing is taken
+    off, so that starting a job does not count as the cost of a rule."""
     sample = sample.persist()
+    many = sample.withColumn("again", F.explode(F.sequence(F.lit(1), F.lit(SAMPLE_REPEATS))))
+
+    def tried(failing: Column) -> tuple[int, float]:
+        began = time.perf_counter()
+        return many.where(failing).count(), time.perf_counter() - began
+
     try:
-        rows = max(sample.count(), 1)
+        nothing = F.col("n_words") < 0
+        tried(nothing)  # fills the cache
+        start = tried(nothing)[1]
         gain = {}
         for rule in rules:
-            began = time.perf_counter()
-            failed = sample.where(rule.failing).count()
-            gain[rule.name] = failed / rows / (time.perf_counter() - began)
+            failed, seconds = tried(rule.failing)
+            gain[rule.name] = failed / max(seconds - start, 0.001)
     finally:
         sample.unpersist()
     return sorted(rules, key=lambda r: -gain[r.name])
@@ -122,10 +133,14 @@ def judge_quality(docs: DataFrame, rules: list[Rule] | None = None, sample_rows:
     """The measures of every document, `base_failed` (fewer than ten words, or over a
     fifth of them in repeated windows) and `kept`.
 
-    Repeated rows are judged each; an empty table gives an empty result."""
+    The rules' order is estimated on the first `sample_rows` documents, which are read from as
+    few partitions as hold them. Repeated rows are judged each; an empty table gives an empty
+    result."""
     rules = default_rules() if rules is None else rules
     measures = measured(docs)
-    rules = ordered(rules, measures.limit(sample_rows)) if len(rules) > 1 else rules
+    if len(rules) > 1:
+        texts = docs.select("doc_id", "text")
+        rules = ordered(rules, measured(docs.sparkSession.createDataFrame(texts.take(sample_rows), texts.schema)))
     base = F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words")
     return measures.withColumn("base_failed", base).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",

@@ -8,7 +8,9 @@ import os
 import time
 import zipfile
 
-from snapform.llm import credentials, decontamination, personal_data, queries, web_archives
+from pyspark.sql import functions as F
+
+from snapform.llm import credentials, decontamination, personal_data, quality, queries, web_archives
 from snapform.llm.word_tokens import WordEncoder
 
 
@@ -81,3 +83,10 @@ def test_packages_made_elsewhere(spark, tmp_path):
     entries = web_archives.index_entries(spark, str(tmp_path))
     found = web_archives.read_records(entries).collect()
     assert sorted((r.url, bytes(r.payload), r.page_id) for r in found) == [("http://e.org/1", b"hello", None), ("http://e.org/2", b"bye", None)]
+
+
+def test_rules_that_reject_more_for_less_come_first(spark):
+    docs = spark.createDataFrame([(i, f"{'word ' * 300}{i}") for i in range(200)], "doc_id long, text string")
+    slow = F.size(F.filter("words", lambda w: w.rlike("(w|o|r|d)+x"))) == 0  # rejects all, after much work
+    rules = [quality.Rule("never", F.col("n_words") > 10**6), quality.Rule("slow", slow), quality.Rule("quick", F.col("n_words") > 10)]
+    assert [r.name for r in quality.ordered(rules, quality.measured(docs))] == ["quick", "slow", "never"]
