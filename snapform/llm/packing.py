@@ -26,7 +26,7 @@ PIECE_TYPE = ArrayType(
     StructType().add("piece", IntegerType()).add("start", LongType()).add("length", LongType()).add("ids_crc32", LongType())
 )
 PIECES_PER_BUCKET = 20_000
-WORD_BYTES = 96 << 20
+WORD_BYTES = 192 << 20
 
 
 def cut(text: Column, tokenizer_file: str, capacity: int, word_bytes: int) -> Column:

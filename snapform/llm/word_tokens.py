@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
 from functools import lru_cache
-from sys import getsizeof
 
 import numpy as np
 
@@ -20,10 +18,9 @@ class WordEncoder:
     little-endian unsigned 32-bit numbers.
 
     A worker process keeps its encoder for later tasks, so what it remembers is bounded in
-    bytes. When half of that is full, the words of the half before are dropped, but for those
-    that came up again since: they have moved on to the new half."""
+    bytes; beyond that it starts afresh."""
 
-    ENTRY_BYTES = 100  # of the dictionary itself, for each word
+    WORD_BYTES, LETTER_BYTES = 200, 8  # at most, for a word with its ids and their entry
     TEXTS_AT_ONCE = 200
 
     def __init__(self, tokenizer_file: str, most_bytes: int):
@@ -35,24 +32,15 @@ class WordEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.forget()
+
+    def forget(self) -> None:
         self.known: dict[str, bytes] = {"": b""}
-        self.before: dict[str, bytes] = {}
         self.bytes = 0
 
-    def count(self, words: Iterable[str]) -> None:
-        """Adds up the memory of newly remembered words."""
-        self.bytes += sum(getsizeof(w) + getsizeof(self.known[w]) + self.ENTRY_BYTES for w in words)
-
-    def unknown(self, words: set[str]) -> set[str]:
-        """Those words that neither half remembers; others move on to the new half."""
-        old = {w for w in words if w in self.before}
-        self.known.update((w, self.before[w]) for w in old)
-        self.count(old)
-        return {w for w in words if w not in self.known}
-
     @staticmethod
     @lru_cache(maxsize=1)
-    def of(tokenizer_file: str, most_bytes: int = 96 << 20) -> WordEncoder:
+    def of(tokenizer_file: str, most_bytes: int) -> WordEncoder:
         """One encoder for each Python worker, kept for the tasks that follow."""
         return WordEncoder(tokenizer_file, most_bytes)
 
@@ -75,7 +63,7 @@ class WordEncoder:
             low = word if "Σ" in word else word.lower()  # its small form depends on the place
             stem = low.rstrip(CLOSING)
             parts[word] = (stem, low[len(stem) :]) if stem[-1:].isalnum() else (low, "")
-        new = self.unknown({x for pair in parts.values() for x in pair})
+        new = [x for x in {x for pair in parts.values() for x in pair} if x not in self.known]
         if plain := [x for x in new if x.lower().isalpha()]:
             self.encode_words(plain)
         if other := [x for x in new if x not in self.known]:
@@ -83,18 +71,18 @@ class WordEncoder:
                 self.known[word] = np.array(found.ids, "<u4").tobytes()
         for word, (stem, end) in parts.items():
             self.known[word] = self.known[stem] + self.known[end]
-        self.count(parts.keys() | new)
+        self.bytes += sum(self.WORD_BYTES * len(own) + self.LETTER_BYTES * sum(map(len, own)) for own in (parts, new))
 
     def encoded(self, texts: list[str | None]):
         """The ids of each text in turn; none for a null text."""
         for at in range(0, len(texts), self.TEXTS_AT_ONCE):
-            if 2 * self.bytes > self.most_bytes:
-                self.before, self.known, self.bytes = self.known, {"": b""}, 0
+            if self.bytes > self.most_bytes:
+                self.forget()
             split = [t.replace("\n", " ").split(" ") if t else [] for t in texts[at : at + self.TEXTS_AT_ONCE]]
             found = [list(map(self.known.get, words)) for words in split]
             new = {w for words, ids in zip(split, found, strict=True) if None in ids
                    for w, i in zip(words, ids, strict=True) if i is None}
-            if new := self.unknown(new):
+            if new:
                 self.learn(new)
             for words, ids in zip(split, found, strict=True):
                 yield b"".join(map(self.known.__getitem__, words) if None in ids else ids)

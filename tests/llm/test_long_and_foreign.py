@@ -52,7 +52,7 @@ def test_remembered_words_stay_within_their_bytes():
     for ids, expected in zip(encoder.encoded(texts), whole, strict=True):
         assert ids == expected
         most = max(most, encoder.bytes)
-    assert most < 2 << 20
+    assert most < 3 << 20  # a few texts' words on top
 
 
 def test_pages_without_id_revisit_an_equal_one(spark):
