@@ -77,7 +77,7 @@ def stored_type(seen: Iterable[str | None]) -> str:
     if not kinds or None in numbers:
         return "string"
     scale = max((s for _, s in numbers), default=0)
-    digits = max((p - (s if p != 20 or s else 0) for p, s in numbers), default=0) + scale
+    digits = max((p - s for p, s in numbers), default=0) + scale
     return "double" if kinds & {"DOUBLE", "FLOAT"} or digits >= 38 else f"decimal({digits},{scale})"
 
 

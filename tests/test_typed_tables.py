@@ -59,3 +59,10 @@ def test_new_load_leaves_older_files_alone(spark, tmp_path):
     after = files("teams")
     build(spark, str(tmp_path), ("2.5", '{"teams": [{"id": 2, "new": true}], "codes": [2.5]}'))
     assert files("teams") == after
+
+
+def test_type_of_a_column_from_all_its_values():
+    kinds = {("BIGINT",): "bigint", ("BOOLEAN", "VOID"): "boolean", (None,): "string", ("BIGINT", "DECIMAL(3,2)"): "decimal(22,2)",
+             ("DECIMAL(3,2)", "DECIMAL(5,1)"): "decimal(6,2)", ("BIGINT", "DOUBLE"): "double", ("DECIMAL(38,0)",): "double",
+             ("BOOLEAN", "BIGINT"): "string", ("OBJECT<a: BIGINT>",): "string", ("STRING", "BIGINT"): "string"}
+    assert {seen: typed_tables.stored_type(seen) for seen in kinds} == kinds
