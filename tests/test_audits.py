@@ -1,5 +1,7 @@
 """Audit jobs checked against DuckDB statements and brute-force versions."""
 
+import datetime
+
 import pytest
 
 from snapform.jobs import audits
@@ -50,3 +52,19 @@ def test_retried_loads_found_in_built_rows(spark):
     df = spark.createDataFrame(rows, cols)
     got = sorted(tuple(r) for r in retried_load_pairs(df).collect())
     assert got == [("C", 2025, "2.5", "1.5", 3)]
+
+
+def test_retried_loads_compare_exactly_without_moving_rows(spark):
+    from snapform.plans.audits import retried_load_pairs
+
+    cols = "competition string, season_year int, load_id string, id bigint, x double, at timestamp, news string"
+    day = datetime.datetime(2025, 1, 1)
+    rows = [
+        ("C", 2025, "1.5", 1, 0.0, day, ""), ("C", 2025, "2.5", 1, -0.0, day, ""),
+        ("C", 2025, "3.5", 1, 0.0, day, None),
+        ("C", 2025, "4.5", 1, 0.0, day.replace(microsecond=1), None),
+        ("C", 2025, "5.5", 1, None, day.replace(microsecond=1), None),
+    ]
+    found = retried_load_pairs(spark.createDataFrame(rows, cols))
+    assert [tuple(r) for r in found.collect()] == [("C", 2025, "2.5", "1.5", 1)]
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
