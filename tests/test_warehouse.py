@@ -95,6 +95,13 @@ def test_backfill_resumes_after_stop(spark, sf0001, scratch):
     assert sorted(map(tuple, final.select(cols).collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_replay_writes_few_files(spark, sf0001, scratch):
+    """Files must not grow with the number of loads, of which there are hundreds here."""
+    wh = Warehouse(spark, scratch)
+    plans.replay_loads(spark, RawTables(spark, sf0001), wh)
+    assert all(len(wh.read("raw", table).inputFiles()) < 50 for table in ("elements", "events"))
+
+
 def test_refresh_after_partial_load_without_ledger_row(spark, sf0001, scratch):
     raw = RawTables(spark, sf0001)
     want = counts(warehouse.refresh_warehouse(spark, sf0001, os.path.join(scratch, "clean")))
