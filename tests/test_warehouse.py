@@ -102,6 +102,17 @@ def test_replay_writes_few_files(spark, sf0001, scratch):
     assert all(len(wh.read("raw", table).inputFiles()) < 50 for table in ("elements", "events"))
 
 
+def test_history_is_copied_once_into_few_files(spark, sf0001, scratch):
+    raw, wh = RawTables(spark, sf0001), Warehouse(spark, scratch)
+    for _ in range(2):  # the second time nothing is left to copy
+        plans.seed_snapshot_logs(wh, raw)
+    ledgered = raw.load_ledger.where("schema_name = 'fantasy'").select("load_id")
+    for log, source in plans.SNAPSHOT_LOGS.items():
+        copied = wh.read("raw", f"{log}_history")
+        assert len(copied.inputFiles()) < 50
+        assert copied.count() == raw.read(source).join(ledgered, "load_id", "left_semi").count()
+
+
 def test_refresh_after_partial_load_without_ledger_row(spark, sf0001, scratch):
     raw = RawTables(spark, sf0001)
     want = counts(warehouse.refresh_warehouse(spark, sf0001, os.path.join(scratch, "clean")))
