@@ -113,6 +113,16 @@ def test_history_is_copied_once_into_few_files(spark, sf0001, scratch):
         assert copied.count() == raw.read(source).join(ledgered, "load_id", "left_semi").count()
 
 
+def test_stopped_copy_of_history_is_replaced(spark, sf0001, scratch):
+    raw, wh = RawTables(spark, sf0001), Warehouse(spark, scratch)
+    # a stop mid-write: some rows of the first batch and no ledger row
+    wh.write_table(raw.player_snapshots.limit(5), "raw", "elements_history/batch=1")
+    plans.seed_snapshot_logs(wh, raw)
+    ledgered = raw.load_ledger.where("schema_name = 'fantasy'").select("load_id")
+    stored = plans.WarehouseTables(wh, plans.source_schemas(raw)).player_snapshots
+    assert stored.count() == raw.player_snapshots.join(ledgered, "load_id", "left_semi").count()
+
+
 def test_refresh_after_partial_load_without_ledger_row(spark, sf0001, scratch):
     raw = RawTables(spark, sf0001)
     want = counts(warehouse.refresh_warehouse(spark, sf0001, os.path.join(scratch, "clean")))
